@@ -1,0 +1,60 @@
+"""32-bit MurmurHash3 (x86 variant) of UTF-8 text, the hash behind hashed term-frequency features.
+
+Spark's SQL ``hash`` mixes trailing bytes differently from the published algorithm, so bucket
+indices that must agree with other tools are computed here. The function is applied to distinct
+terms only (a vocabulary-sized table) and joined back, so its Python cost does not grow with rows.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_C1 = 0xCC9E2D51
+_C2 = 0x1B873593
+_MASK = 0xFFFFFFFF
+
+
+def _rotl(x: int, r: int) -> int:
+    return ((x << r) | (x >> (32 - r))) & _MASK
+
+
+def murmur3_32(data: bytes, seed: int = 42) -> int:
+    """Signed 32-bit MurmurHash3_x86_32 of ``data``."""
+    h = seed & _MASK
+    n = len(data)
+    body = n - n % 4
+    for i in range(0, body, 4):
+        k = int.from_bytes(data[i:i + 4], "little")
+        k = (_rotl((k * _C1) & _MASK, 15) * _C2) & _MASK
+        h = (_rotl(h ^ k, 13) * 5 + 0xE6546B64) & _MASK
+    tail = data[body:]
+    if tail:
+        k = int.from_bytes(tail, "little")
+        k = (_rotl((k * _C1) & _MASK, 15) * _C2) & _MASK
+        h ^= k
+    h ^= n
+    h ^= h >> 16
+    h = (h * 0x85EBCA6B) & _MASK
+    h ^= h >> 13
+    h = (h * 0xC2B2AE35) & _MASK
+    h ^= h >> 16
+    return h - (1 << 32) if h & 0x80000000 else h
+
+
+def murmur3_bucket(text: Column, num_buckets: int, seed: int = 42) -> Column:
+    """Non-negative ``murmur3_32(utf8(text)) mod num_buckets`` as an int column."""
+
+    @F.pandas_udf("int")
+    def _bucket(s: pd.Series) -> pd.Series:
+        return s.map(lambda t: None if t is None else murmur3_32(t.encode("utf-8"), seed) % num_buckets)
+
+    return _bucket(text)
+
+
+# Ship this module's functions with the UDF, so workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
