@@ -491,3 +491,9 @@ PREDICTION_EXPORT_SQL = f"""
 WITH c AS ({MEAN_CALIBRATION_SQL})
 SELECT id, printf('%.4f', round(click, 4)) AS click_text FROM c
 """
+
+STREAM_HOURLY_COUNTS_SQL = f"""
+WITH {IMP}
+SELECT {USER} AS "user", strptime('20' || hour, '%Y%m%d%H') AS window_start, count(DISTINCT id) AS rows
+FROM imp GROUP BY ALL
+"""
