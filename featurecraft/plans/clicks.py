@@ -22,6 +22,7 @@ from featurecraft.operators.identity import (
     segment,
 )
 from featurecraft.operators.prefix import running_totals
+from featurecraft.session import cut_lineage
 from featurecraft.operators.sampling import bernoulli_keep, poisson_copies, split_by_weights
 from featurecraft.sources.tables import IMPRESSION_FIELDS, impressions
 
@@ -290,10 +291,13 @@ def group_bags(spark: SparkSession, base: str, max_group: int = 100) -> DataFram
     df = grouping.attach_counts(df, {"__app_n": ["app_id"], "__site_n": ["site_id"], "__c14_n": ["c14"],
                                      "__group_n": ["user"]})
     pub_n = F.when(is_app(), F.col("__app_n")).otherwise(F.col("__site_n"))
-    df = df.withColumns({
-        "__pub_tok": grouping.frequency_token(F.col("pub_id"), pub_n, 100, "pub_id", inclusive=True),
-        "__c14_tok": grouping.frequency_token(F.col("c14"), F.col("__c14_n"), 100, "c14", inclusive=True),
-    })
+    df = df.select(
+        "id", "user", "__group_n",
+        grouping.frequency_token(F.col("pub_id"), pub_n, 100, "pub_id", inclusive=True).alias("__pub_tok"),
+        grouping.frequency_token(F.col("c14"), F.col("__c14_n"), 100, "c14", inclusive=True).alias("__c14_tok"),
+    )
+    # the token table feeds both the bags and the rows they are attached to: materialise it once
+    df = cut_lineage(df)
     small = df.where(F.col("__group_n") < max_group)
     toks = small.select("user", F.explode(F.array(
         F.struct(F.lit(16).alias("field"), F.col("__pub_tok").alias("tok")),

@@ -29,16 +29,21 @@ def read_table(spark: SparkSession, base: str, name: str, columns: list[str] | N
 
 
 def impressions(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
-    """Impression log with one row per id (repeated deliveries are exact copies of one row)."""
+    """Impression log with one row per id.
+
+    Repeated deliveries are exact copies of one row, so ``distinct`` over the selected columns keeps
+    one row per id. Unlike ``dropDuplicates(["id"])`` it runs as a hash aggregate, and every branch
+    of a job that reads the same columns shares one deduplicating shuffle.
+    """
     cols = None
     if columns is not None:
         cols = ["id"] + [c for c in columns if c != "id"]
-    return read_table(spark, base, "impressions", cols).dropDuplicates(["id"])
+    return read_table(spark, base, "impressions", cols).distinct()
 
 
 def model_scores(spark: SparkSession, base: str) -> DataFrame:
-    """Model predictions with one row per (model, id)."""
-    return read_table(spark, base, "model_scores", ["model", "id", "click"]).dropDuplicates(["model", "id"])
+    """Model predictions with one row per (model, id); repeated rows are exact copies."""
+    return read_table(spark, base, "model_scores", ["model", "id", "click"]).distinct()
 
 
 def loans(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
