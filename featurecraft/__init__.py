@@ -6,3 +6,11 @@ Domain jobs that bind the operators to concrete tables live in :mod:`featurecraf
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python functions of this package that run inside tasks (pandas UDFs, state functions, archive
+# readers) are shipped with the task, so executors need not have the package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

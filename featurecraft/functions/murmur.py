@@ -7,10 +7,7 @@ terms only (a vocabulary-sized table) and joined back, so its Python cost does n
 
 from __future__ import annotations
 
-import sys
-
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,6 +52,3 @@ def murmur3_bucket(text: Column, num_buckets: int, seed: int = 42) -> Column:
 
     return _bucket(text)
 
-
-# Ship this module's functions with the UDF, so workers need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
