@@ -144,3 +144,15 @@ def test_stratified_folds_balanced(spark):
     for t in (0, 1):
         c = [r["count"] for r in sizes if r.target == t]
         assert len(c) == 5 and max(c) - min(c) <= 1
+
+
+def test_lemmatize_keeps_order_and_unknown_tokens(spark):
+    from featurecraft.plans.headlines import lemmatize
+
+    # made-up headline tokens and lexicon
+    docs = spark.createDataFrame([("m", 1, ["stocks", "rise", "banks", "fall", "stocks"]), ("m", 2, [])],
+                                 "market string, day int, tokens array<string>")
+    lex = spark.createDataFrame([("stocks", "stock"), ("banks", "bank")], "form string, lemma string")
+    got = {r.day: r.tokens for r in lemmatize(docs, lex).collect()}
+    assert got[1] == ["stock", "rise", "bank", "fall", "stock"]
+    assert got[2] == []
