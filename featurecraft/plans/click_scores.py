@@ -6,7 +6,7 @@ impression log (one row per id); unlabelled impressions never enter a metric.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featurecraft.operators import blending, metrics
@@ -160,3 +160,44 @@ def prediction_export(spark: SparkSession, base: str, out: str | None = None) ->
     if out:
         write_prediction_csv(lines, out)
     return lines
+
+
+def model_dependence(spark: SparkSession, base: str, fine: int = 16, max_cells: int | None = None) -> DataFrame:
+    """Approximate maximal information coefficient between every pair of models' scores.
+
+    Scores become equal-frequency ranks per model; each pair of models is reduced once to a fine
+    ``fine`` x ``fine`` joint histogram of rank bins over the ids both scored. Coarser equal-frequency
+    grids (a x b bins, a and b dividing ``fine``) are merges of that histogram, so every grid's
+    mutual information comes from a table of at most fine^2 cells per pair. MIC is the largest
+    I(a, b) / log2(min(a, b)) over grids with a * b at most ``max_cells`` (default rows^0.6).
+    """
+    scores = _scores(spark, base)
+    ranked = blending.cumulative_rank(scores, ["model"], "score", "rank")
+    ranked = ranked.select("model", "id", F.ceil(F.col("rank") * fine).cast("int").alias("fb"))
+    x = ranked.select(F.col("model").alias("model_x"), "id", F.col("fb").alias("fx"))
+    y = ranked.select(F.col("model").alias("model_y"), "id", F.col("fb").alias("fy"))
+    joint = x.join(y, "id").where(F.col("model_x") < F.col("model_y")).groupBy(
+        "model_x", "model_y", "fx", "fy").agg(F.count(F.lit(1)).alias("n"))
+    sizes = [s for s in (2, 4, 8, 16, 32) if s <= fine and fine % s == 0]
+    grids = F.explode(F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a in sizes for b in sizes]))
+    cells = joint.select("*", grids.alias("g")).select(
+        "model_x", "model_y", "n", F.col("g.a").alias("a"), F.col("g.b").alias("b"),
+        F.ceil(F.col("fx") * F.col("g.a") / fine).alias("bx"), F.ceil(F.col("fy") * F.col("g.b") / fine).alias("by"))
+    grid_cells = cells.groupBy("model_x", "model_y", "a", "b", "bx", "by").agg(F.sum("n").alias("n"))
+    key = ["model_x", "model_y", "a", "b"]
+    w_all = Window.partitionBy(*key)
+    w_x = Window.partitionBy(*key, "bx")
+    w_y = Window.partitionBy(*key, "by")
+    probs = grid_cells.select(
+        *key, (F.col("n") / F.sum("n").over(w_all)).alias("pxy"),
+        (F.sum("n").over(w_x) / F.sum("n").over(w_all)).alias("px"),
+        (F.sum("n").over(w_y) / F.sum("n").over(w_all)).alias("py"),
+        F.sum("n").over(w_all).alias("rows"))
+    mi = probs.groupBy(*key).agg(
+        F.sum(F.col("pxy") * F.log2(F.col("pxy") / (F.col("px") * F.col("py")))).alias("mi"),
+        F.first("rows").alias("rows"))
+    limit = F.lit(float(max_cells)) if max_cells else F.pow(F.col("rows"), F.lit(0.6))
+    scored = mi.where(F.col("a") * F.col("b") <= limit).withColumn(
+        "score", F.col("mi") / F.log2(F.least("a", "b").cast("double")))
+    return scored.groupBy("model_x", "model_y").agg(
+        F.first("rows").cast("long").alias("rows"), F.max("score").alias("mic"))
