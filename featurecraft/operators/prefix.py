@@ -50,7 +50,9 @@ def _bucket_expr(df: DataFrame, order_cols: Sequence[str], boundaries: list) ->
         for b in boundaries
     ]
     key = F.struct(*[F.col(c).alias(c) for c in order_cols])
-    return F.size(F.filter(F.array(*lits), lambda b: b <= key))
+    # a sum of plain comparisons, not a lambda over the boundaries: lambdas that read an outer
+    # column can be planned above the projection that still holds it
+    return sum((F.when(key >= b, 1).otherwise(0) for b in lits[1:]), F.when(key >= lits[0], 1).otherwise(0))
 
 
 def running_totals(

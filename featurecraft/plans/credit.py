@@ -16,6 +16,7 @@ from featurecraft.functions.numeric import finite_or_null, safe_divide, sentinel
 from featurecraft.operators import profiling
 from featurecraft.operators.prefix import exact_quantiles, running_totals
 from featurecraft.operators.sampling import stratified_folds
+from featurecraft.session import cut_lineage
 from featurecraft.sources.tables import read_table
 
 THIRD_PARTY = [f"third_party_{i}" for i in range(1, 17)]
@@ -605,3 +606,76 @@ def city_geocode(spark: SparkSession, base: str) -> DataFrame:
         F.when(found, F.col("lon")).otherwise(F.col("p_lon")).alias("lon"),
         F.when(found, F.col("source")).when(F.col("p_lat").isNotNull(), F.lit("province")).alias("source"),
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# Supervised discretisation
+# ---------------------------------------------------------------------------------------------
+
+def _entropy2(n0: Column, n1: Column) -> Column:
+    n = n0 + n1
+
+    def term(x: Column) -> Column:
+        p = x / n
+        return F.when(x > 0, -p * F.log2(p)).otherwise(F.lit(0.0))
+
+    return term(n0) + term(n1)
+
+
+def _classes(n0: Column, n1: Column) -> Column:
+    return (n0 > 0).cast("int") + (n1 > 0).cast("int")
+
+
+def mdl_cut_points(hist: DataFrame, max_levels: int = 12) -> DataFrame:
+    """Entropy-based cut points with the minimum description length stop (Fayyad and Irani, 1993).
+
+    ``hist`` holds (column, value, n0, n1): class counts per distinct value. Each level cuts every
+    current interval at its best boundary (values <= cut go left) and keeps the cut only if the gain
+    passes the MDL bound; cumulative counts inside intervals come from the distributed running-total
+    operator, so no interval is ever collected. Returns (column, cut) rows.
+    """
+    spark = hist.sparkSession
+    cuts = spark.createDataFrame([], "column string, cut double")
+    for _ in range(max_levels):
+        # interval of a value = number of accepted cuts below it (cuts per column are few)
+        below = hist.select("column", "value").join(cuts, "column").where(F.col("cut") < F.col("value")) \
+            .groupBy("column", "value").agg(F.count(F.lit(1)).alias("iv"))
+        h = hist.join(below, ["column", "value"], "left").withColumn("iv", F.coalesce("iv", F.lit(0)))
+        cum = running_totals(h, ["value"], {"l0": F.col("n0"), "l1": F.col("n1")}, ["column", "iv"])
+        tot = h.groupBy("column", "iv").agg(F.sum("n0").alias("t0"), F.sum("n1").alias("t1"),
+                                           F.max("value").alias("__last"))
+        c = cum.join(tot, ["column", "iv"]).where(F.col("value") < F.col("__last"))
+        r0, r1 = F.col("t0") - F.col("l0"), F.col("t1") - F.col("l1")
+        n = F.col("t0") + F.col("t1")
+        nl, nr = F.col("l0") + F.col("l1"), r0 + r1
+        ent_s = _entropy2(F.col("t0"), F.col("t1"))
+        ent_l, ent_r = _entropy2(F.col("l0"), F.col("l1")), _entropy2(r0, r1)
+        gain = ent_s - (nl / n) * ent_l - (nr / n) * ent_r
+        k, k1, k2 = _classes(F.col("t0"), F.col("t1")), _classes(F.col("l0"), F.col("l1")), _classes(r0, r1)
+        delta = F.log2(F.pow(F.lit(3.0), k) - 2) - (k * ent_s - k1 * ent_l - k2 * ent_r)
+        bound = (F.log2(n - 1) + delta) / n
+        scored = c.select("column", "iv", "value", gain.alias("gain"), bound.alias("bound"))
+        best = scored.groupBy("column", "iv").agg(F.max_by(F.struct("value", "gain", "bound"), "gain").alias("b"))
+        new = best.where(F.col("b.gain") > F.col("b.bound")).select("column", F.col("b.value").alias("cut"))
+        new = new.join(cuts, ["column", "cut"], "left_anti")
+        if new.isEmpty():
+            break
+        cuts = cut_lineage(cuts.unionByName(new))
+    return cuts
+
+
+def supervised_bins(spark: SparkSession, base: str) -> DataFrame:
+    """MDL entropy cut points of each numeric loan column about default, on labelled loans.
+
+    Missing values (-1, NaN, NULL) are left out. One row per (column, cut), with the cut's index.
+    """
+    cols = ["social_info"] + THIRD_PARTY + WEB_INFO
+    df = missing_to_null(labelled(loans(spark, base, ["target"] + cols)), cols)
+    long = profiling.long_values(df, cols, keep=["target"]).select(
+        "column", F.col("value").cast("double").alias("value"), "target").where(F.col("value").isNotNull())
+    hist = long.groupBy("column", "value").agg(
+        F.sum(F.when(F.col("target") == 0, 1).otherwise(0)).cast("long").alias("n0"),
+        F.sum(F.when(F.col("target") == 1, 1).otherwise(0)).cast("long").alias("n1"))
+    cuts = mdl_cut_points(hist)
+    idx = Window.partitionBy("column").orderBy("cut")
+    return cuts.select("column", F.row_number().over(idx).cast("int").alias("cut_index"), "cut")

@@ -156,3 +156,14 @@ def test_lemmatize_keeps_order_and_unknown_tokens(spark):
     got = {r.day: r.tokens for r in lemmatize(docs, lex).collect()}
     assert got[1] == ["stock", "rise", "bank", "fall", "stock"]
     assert got[2] == []
+
+
+def test_mdl_cut_splits_separable_classes_and_stops_on_noise(spark):
+    from featurecraft.plans.credit import mdl_cut_points
+
+    # made-up class histograms: one cleanly separable column, one with identical class mixes
+    rows = [("sep", float(v), 10, 0) for v in range(10)] + [("sep", float(v), 0, 10) for v in range(10, 20)]
+    rows += [("noise", float(v), 5, 5) for v in range(20)]
+    hist = spark.createDataFrame(rows, "column string, value double, n0 long, n1 long")
+    cuts = {(r.column, r.cut) for r in mdl_cut_points(hist).collect()}
+    assert cuts == {("sep", 9.0)}
