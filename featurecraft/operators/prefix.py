@@ -45,11 +45,17 @@ def _bucket_expr(df: DataFrame, order_cols: Sequence[str], boundaries: list) ->
     if not boundaries:
         return F.lit(0)
     types = {f.name: f.dataType for f in df.schema.fields}
-    lits = [
-        F.struct(*[F.lit(v).cast(types[c]).alias(c) for c, v in zip(order_cols, b)])
-        for b in boundaries
-    ]
-    key = F.struct(*[F.col(c).alias(c) for c in order_cols])
+    if len(order_cols) == 1:
+        # one order column: compare plain values, not one-field structs
+        c = order_cols[0]
+        lits = [F.lit(b[0]).cast(types[c]) for b in boundaries]
+        key = F.col(c)
+    else:
+        lits = [
+            F.struct(*[F.lit(v).cast(types[c]).alias(c) for c, v in zip(order_cols, b)])
+            for b in boundaries
+        ]
+        key = F.struct(*[F.col(c).alias(c) for c in order_cols])
     # a sum of plain comparisons, not a lambda over the boundaries: lambdas that read an outer
     # column can be planned above the projection that still holds it
     return sum((F.when(key >= b, 1).otherwise(0) for b in lits[1:]), F.when(key >= lits[0], 1).otherwise(0))
