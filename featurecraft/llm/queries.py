@@ -5,12 +5,63 @@ Each function takes a Spark session and a folder of Parquet tables and returns a
 
 from __future__ import annotations
 
+import os
+import zlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurecraft.llm import decontaminate, quality_rules
+from featurecraft.llm import decontaminate, encoding, packing, quality_rules, shards, simhash, token_files
+from featurecraft.session import fresh_path
 from featurecraft.sources.tables import read_table
 
+#: Id that ends every document.
+END_ID = 2
+
+
+def tokenizer_model(name: str) -> str:
+    """Content of a tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
+    return encoding.read_model(os.path.join(os.environ["TOKENIZER_DIR"], name))
+
+
+def training_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents in 24 shards of equal row counts, each with the whole table's mixture of sources."""
+    documents = read_table(spark, tables, "documents", ["doc_id", "source", "text"])
+    digests = documents.select(
+        "doc_id", "source", (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
+        F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("text_crc32"))
+    return shards.interleave(digests, 24).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"), "source")
+
+
+def _with_crc32(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids = batch.column(3)
+        data, offsets = memoryview(ids.values.to_numpy()).cast("B"), ids.offsets.to_pylist()
+        sums = [zlib.crc32(data[4 * a:4 * b]) for a, b in zip(offsets, offsets[1:])]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(sums, pa.int64())],
+                                         names=["doc_id", "start", "n_tokens", "ids_crc32"])
+
+
+def token_file_digests(spark: SparkSession, tables: str) -> DataFrame:
+    """Write all documents as token files, read them back and give each document's place and checksum."""
+    path = fresh_path(spark, "token_files")
+    token_files.write_token_files(read_table(spark, tables, "documents", ["doc_id", "text"]), path,
+                                  tokenizer_model("byte_bpe_50k.json"), END_ID)
+    return token_files.read_token_files(spark, path).mapInArrow(
+        _with_crc32, "doc_id long, start long, n_tokens long, ids_crc32 long")
+
+
+def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """Every piece of every document with its place in the training sequences of 4096 ids."""
+    pieces = packing.pack(read_table(spark, tables, "documents", ["doc_id", "text"]),
+                          tokenizer_model("word_bpe_49k.json"), END_ID)
+    return pieces.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
+                         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Measurements, failed rules and verdict of every document under the current rule policy."""
@@ -22,6 +73,12 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
         "n_exclamations", "n_lines", "failures")
 
 
+def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Fingerprint of every document and the smallest id among its near copies."""
+    found = simhash.near_duplicates(read_table(spark, tables, "documents", ["doc_id", "text"]))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     """Documents that hold 80 % or more of a test item's five-word shingles."""
     return decontaminate.find_contained(
