@@ -13,7 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurecraft.llm import decontaminate, encoding, packing, quality_rules, shards, simhash, token_files
+from featurecraft.llm import (
+    decontaminate, encoding, packing, quality_rules, sanitize, secret_scan, shards, simhash, spans, text_scores, token_files,
+)
 from featurecraft.session import fresh_path
 from featurecraft.sources.tables import read_table
 
@@ -63,6 +65,22 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
                          F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def _good_ids(spark: SparkSession, tables: str) -> DataFrame:
+    return read_table(spark, tables, "labels", ["doc_id", "quality", "toxic"]).where("quality = 1 and toxic = 0").select("doc_id")
+
+
+def target_similarity(spark: SparkSession, tables: str) -> DataFrame:
+    """How much more each document resembles the documents labelled good than the whole corpus."""
+    return text_scores.cross_entropy_difference(
+        read_table(spark, tables, "documents", ["doc_id", "text"]), _good_ids(spark, tables))
+
+
+def perplexity_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Perplexity of every document under the documents labelled good, with its language's limit."""
+    return text_scores.perplexity_filter(
+        read_table(spark, tables, "documents", ["doc_id", "lang", "text"]), _good_ids(spark, tables))
+
+
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Measurements, failed rules and verdict of every document under the current rule policy."""
     ledger = quality_rules.rule_ledger(read_table(spark, tables, "documents", ["doc_id", "text"]))
@@ -79,6 +97,26 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def _span_digest(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """Counts per pattern kind, a checksum of the patterns' spans, and all spans as text."""
+    own = spans.of_kinds(F.col("spans"), kinds)
+    return found.select(
+        "doc_id", *[F.size(spans.of_kinds(F.col("spans"), [k])).cast("long").alias(f"n_{k}") for k in kinds],
+        F.sha2(spans.listed(own), 256).alias("base_sha256"), spans.listed(F.col("spans")).alias("spans"))
+
+
+def personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Personal data of every document, and the words near it that the corpus ties to it."""
+    found = sanitize.find_personal_data(read_table(spark, tables, "documents", ["doc_id", "text"]))
+    return _span_digest(found, sanitize.PATTERN_KINDS)
+
+
+def leaked_secrets(spark: SparkSession, tables: str) -> DataFrame:
+    """Credentials in every document, by patterns and by a network trained on what patterns confirm."""
+    documents = read_table(spark, tables, "documents", ["doc_id", "text"])
+    return _span_digest(secret_scan.find_secrets(documents, secret_scan.train(documents)), secret_scan.PATTERN_KINDS)
+
+
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     """Documents that hold 80 % or more of a test item's five-word shingles."""
     return decontaminate.find_contained(
