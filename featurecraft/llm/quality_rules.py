@@ -126,6 +126,15 @@ def passes(policy: Iterable[str], rules: Mapping[str, str] = RULES) -> Column:
     return F.col("failures").bitwiseAND(F.lit(policy_mask(policy, rules)).cast("long")) == 0
 
 
+def keep_passing(documents: DataFrame, policy: Iterable[str] = POLICIES["v1"], text: str = "text") -> DataFrame:
+    """The documents that pass a policy, with all their columns as they were."""
+    own = documents.select(F.struct("*").alias("__own"), F.col(text).alias("text"))
+    # the row number keeps the optimizer from moving the filter below the measurements, where it would
+    # evaluate them once per mention
+    ledger = rule_ledger(own).withColumn("__row", F.monotonically_increasing_id())
+    return ledger.where(passes(policy) & (F.col("__row") >= 0)).select("__own.*")
+
+
 def ablation(ledger: DataFrame, policy: Iterable[str], rules: Mapping[str, str] = RULES) -> DataFrame:
     """For each rule of a policy: documents that fail it, and those that only this rule rejects.
 

@@ -93,8 +93,8 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Fingerprint of every document and the smallest id among its near copies."""
-    found = simhash.near_duplicates(read_table(spark, tables, "documents", ["doc_id", "text"]))
-    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    groups = simhash.near_duplicates(read_table(spark, tables, "documents", ["doc_id", "text"]))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def _span_digest(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
@@ -114,7 +114,8 @@ def personal_data(spark: SparkSession, tables: str) -> DataFrame:
 def leaked_secrets(spark: SparkSession, tables: str) -> DataFrame:
     """Credentials in every document, by patterns and by a network trained on what patterns confirm."""
     documents = read_table(spark, tables, "documents", ["doc_id", "text"])
-    return _span_digest(secret_scan.find_secrets(documents, secret_scan.train(documents)), secret_scan.PATTERN_KINDS)
+    found = secret_scan.find_secrets(documents, secret_scan.train(documents))
+    return _span_digest(found, secret_scan.PATTERN_KINDS)
 
 
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:

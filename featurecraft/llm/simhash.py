@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurecraft.llm.components import connected_components
@@ -48,15 +48,16 @@ def fingerprint(text: str | None, width: int = 3) -> int:
 
 
 def fingerprints(documents: DataFrame, width: int = 3, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id`` and the ``fingerprint`` of every whole text, as a signed long."""
+    """``doc_id``, ``text_hash`` and the ``fingerprint`` of every whole text, as a signed long."""
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.array([fingerprint(t.as_py(), width) for t in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], names=["doc_id", "fingerprint"])
+            found = np.array([fingerprint(t.as_py(), width) for t in batch.column(2)], np.uint64)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found.view(np.int64))],
+                                             names=["doc_id", "text_hash", "fingerprint"])
 
-    return documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text)).mapInArrow(
-        of, "doc_id long, fingerprint long")
+    return documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text)).mapInArrow(
+        of, "doc_id long, text_hash long, fingerprint long")
 
 
 def fit_tree(sample: np.ndarray, depth: int) -> list | None:
@@ -143,10 +144,10 @@ def near_links(values: DataFrame, bits: int) -> DataFrame:
 
 def near_duplicates(documents: DataFrame, width: int = 3, bits: int = 3, doc_id: str = "doc_id",
                     text: str = "text") -> DataFrame:
-    """``doc_id, fingerprint, component_id`` of every document.
+    """``doc_id, text_hash, fingerprint, component, component_id`` of every document.
 
     Documents whose fingerprints differ in at most ``bits`` bits are linked, and ``component_id`` is
-    the smallest id that can be reached over links. Texts without words share fingerprint 0. One row
+    the smallest id that can be reached over links, ``component`` the smallest fingerprint. Texts without words share fingerprint 0. One row
     comes back per input row; rows without an id take part but never name a component.
     """
     docs = stored(fingerprints(documents, width, doc_id, text), "fingerprints")
@@ -155,5 +156,20 @@ def near_duplicates(documents: DataFrame, width: int = 3, bits: int = 3, doc_id:
     known = stored(values.join(groups, values["fingerprint"] == groups["node"], "left")
                    .select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")), "groups")
     names = known.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = stored(known.join(names, "component").select("fingerprint", "component_id"), "names")
-    return docs.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = stored(known.join(names, "component").select("fingerprint", "component", "component_id"), "names")
+    return docs.join(named, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component", "component_id")
+
+
+def keep_one_of_each(documents: DataFrame, width: int = 3, bits: int = 3, doc_id: str = "doc_id",
+                     text: str = "text") -> DataFrame:
+    """The documents without near duplicates: of each group the one with the smallest id stays.
+
+    Rows without an id stay only where no row of their group has one. Of repeated rows one stays.
+    """
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first")
+    chosen = stored(near_duplicates(documents, width, bits, doc_id, text).groupBy("component").agg(first)
+                    .select(F.col("first.doc_id").alias("__id"), F.col("first.text_hash").alias("__hash")), "kept")
+    same = Window.partitionBy("__id", "__hash").orderBy(F.xxhash64(*documents.columns))
+    return (documents.withColumn("__text_hash", F.xxhash64(text))
+            .join(chosen, F.col(doc_id).eqNullSafe(F.col("__id")) & (F.col("__text_hash") == F.col("__hash")))
+            .withColumn("__copy", F.row_number().over(same)).where("__copy = 1").select(*documents.columns))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,3 +26,17 @@ def in_order(spans: Column, kinds: Sequence[str]) -> Column:
         s["start"].alias("start"), F.array_position(place, s["kind"]).alias("place"), s["end"].alias("end")))
     return F.transform(F.sort_array(keyed), lambda s: F.struct(
         F.element_at(place, s["place"].cast("int")).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+
+
+def redacted(text: Column, spans: Column, mark: Callable[[Column, Column], Column]) -> Column:
+    """``text`` with ``mark(kind, old text)`` in place of each span. Of overlapping spans the first counts."""
+
+    def step(state: Column, span: Column) -> Column:
+        old = F.substring(text, span["start"] + 1, span["end"] - span["start"])
+        between = F.substring(text, state["end"] + 1, span["start"] - state["end"])
+        return F.when(span["start"] < state["end"], state).otherwise(
+            F.struct(F.concat(state["done"], between, mark(span["kind"], old)).alias("done"), span["end"].alias("end")))
+
+    begin = F.struct(F.lit("").alias("done"), F.lit(0).alias("end"))
+    return F.when(F.size(spans) > 0, F.aggregate(
+        spans, begin, step, lambda s: F.concat(s["done"], F.substring(text, s["end"] + 1, F.length(text))))).otherwise(text)
