@@ -16,7 +16,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Steps are written to the shared folder. Links of a node with very many neighbours are reduced to
     minima before they are shuffled, and no step gathers the neighbours of a node.
     """
-    both = stored(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))), "links")
+    ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = stored(links.select(F.explode(ways).alias("way")).select("way.a", "way.b"), "links")
     labels = stored(both.groupBy("a").agg(F.min("b").alias("least"))
                     .select(F.col("a").alias("node"), F.least("a", "least").alias("label")), "labels")
     while True:

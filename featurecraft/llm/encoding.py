@@ -19,6 +19,9 @@ import pyarrow.compute as pc
 
 _SPACE_RUN = "[ ][ \\x{9}-\\x{D}\\x{1C}-\\x{1F}\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
 
+#: Words that are encoded in one string.
+_TOGETHER = 300
+
 
 def read_model(path: str) -> str:
     """The tokenizer file's content, which travels to the tasks with their code."""
@@ -34,6 +37,11 @@ def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
     return values[np.arange(ends[-1]) + np.repeat(starts - (ends - lengths), lengths)]
 
 
+def runs(lengths: np.ndarray) -> np.ndarray:
+    """Where each run begins when runs of these lengths lie one after the other."""
+    return np.cumsum(lengths) - lengths
+
+
 class Encoder:
     """Encodes Arrow arrays of texts and ends every document with ``end_id``."""
 
@@ -44,12 +52,47 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.end_id = end_id
+        # what separates words in one string and always becomes one id of its own
+        for self.mark in ("\n", " \x01"):
+            x, (ids, _) = self._encode(["x"])[0], self._encode(["x" + self.mark])
+            if len(ids) == len(x) + 1:
+                break
+        else:
+            raise ValueError("this tokenizer has no id that can separate words")
+        self.mark_id = ids[-1]
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         return np.fromiter(chain.from_iterable(ids), np.int32, int(lengths.sum())), lengths
 
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words that each follow a space, many to a string: a call per word costs more than its ids."""
+        marked = pc.binary_join_element_wise(" ", words, self.mark, "")
+        bounds = pa.array([*range(0, len(words), _TOGETHER), len(words)], pa.int32())
+        ids, _ = self._encode(pc.binary_join(pa.ListArray.from_arrays(bounds, marked), "").to_pylist())
+        ends = np.flatnonzero(ids == self.mark_id)
+        return ids[ids != self.mark_id], np.diff(ends, prepend=-1) - 1
+
+    def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of distinct pieces that each follow a space. A comma or full stop after a letter is a token of its own."""
+        tailed = pc.match_substring_regex(pieces, "[A-Za-z][.,]$")
+        cores = pc.if_else(tailed, pc.utf8_slice_codeunits(pieces, 0, -1), pieces).dictionary_encode()
+        plain = pc.match_substring_regex(cores.dictionary, "^[^\\x{0}-\\x{20}]+$")
+        rest = cores.dictionary.filter(pc.invert(plain)).to_pylist()
+        plain = plain.to_numpy(zero_copy_only=False)
+        (ids, lengths), (more, more_lengths) = (self._encode_words(cores.dictionary.filter(pa.array(plain))),
+                                                self._encode([" " + x for x in rest] + [",", "."]))
+        ids, lengths = np.concatenate([ids, more]), np.concatenate([lengths, more_lengths])
+        place = np.empty(len(plain), np.int64)
+        place[plain], place[~plain] = np.arange(plain.sum()), plain.sum() + np.arange(len(rest))
+        comma = len(lengths) - 2
+        tail = np.where(pc.ends_with(pieces, ",").to_numpy(zero_copy_only=False), comma, comma + 1)
+        parts = np.stack([place[cores.indices.to_numpy()], np.where(tailed.to_numpy(zero_copy_only=False), tail, -1)], 1)
+        sizes = np.where(parts >= 0, lengths[parts], 0).sum(1)
+        order = parts[parts >= 0]
+        return gather(ids, runs(lengths)[order], lengths[order]), sizes
+
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after the other, and the number of ids of each; NULL counts as empty."""
         texts = pc.fill_null(texts, "")
@@ -57,21 +100,22 @@ class Encoder:
         pieces = pc.split_pattern(texts.filter(pa.array(~whole)), " ")
         flat = pieces.flatten().dictionary_encode()
         codes = flat.indices.to_numpy().astype(np.int64)
-        known = flat.dictionary.to_pylist()
         counts = pc.list_value_length(pieces).to_numpy(zero_copy_only=False).astype(np.int64)
-        firsts = np.cumsum(counts) - counts
+        firsts = runs(counts)
         # distinct pieces after a space, then the first piece of each text, then texts encoded whole
-        ids, lengths = self._encode([" " + x for x in known] + [known[c] for c in codes[firsts]]
-                                    + texts.filter(pa.array(whole)).to_pylist())
-        codes[firsts] = len(known) + np.arange(len(firsts))
-        starts = np.cumsum(lengths) - lengths
+        known, (ids, lengths) = len(flat.dictionary), self._encode_pieces(flat.dictionary)
+        more, more_lengths = self._encode(flat.dictionary.take(flat.indices.take(pa.array(firsts))).to_pylist()
+                                          + texts.filter(pa.array(whole)).to_pylist())
+        ids, lengths = np.concatenate([ids, more]), np.concatenate([lengths, more_lengths])
+        codes[firsts] = known + np.arange(len(firsts))
 
         per_text = np.ones(len(texts), np.int64)
         per_text[~whole] = counts
         order = np.empty(int(per_text.sum()), np.int64)
         is_whole = np.repeat(whole, per_text)
         order[~is_whole] = codes
-        order[is_whole] = len(known) + len(firsts) + np.arange(int(whole.sum()))
-        found = gather(ids, starts[order], lengths[order])
-        sizes = np.add.reduceat(lengths[order], np.cumsum(per_text) - per_text) if len(texts) else per_text
+        order[is_whole] = known + len(firsts) + np.arange(int(whole.sum()))
+        lengths_in_order = lengths[order]
+        found = gather(ids, runs(lengths)[order], lengths_in_order)
+        sizes = np.add.reduceat(lengths_in_order, runs(per_text)) if len(texts) else per_text
         return np.insert(found, np.cumsum(sizes), self.end_id), sizes + 1

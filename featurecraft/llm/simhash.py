@@ -138,8 +138,9 @@ def near_links(values: DataFrame, bits: int) -> DataFrame:
         star = own[first][group]
         return pa.table({"a": own[star != own], "b": star[star != own]})
 
+    # a task per shard: the shards are small, but comparing their members is not
     return (values.select("fingerprint").mapInArrow(dealt, "shard long, fingerprint long")
-            .groupBy("shard").applyInArrow(linked, "a long, b long"))
+            .repartition(1 << depth, "shard").groupBy("shard").applyInArrow(linked, "a long, b long"))
 
 
 def near_duplicates(documents: DataFrame, width: int = 3, bits: int = 3, doc_id: str = "doc_id",
