@@ -36,7 +36,7 @@ def interleave(rows: DataFrame, n_shards: int, source: str = "source", seed: int
         F.xxhash64(F.lit(seed + 1), *rows.columns).alias("__tie"))
     keyed = stored(keyed, "shard_rows")
     total = keyed.count()
-    bits = max(4, math.ceil(math.log2(max(total, 1) / ROWS_PER_BUCKET)))
+    bits = max(8, math.ceil(math.log2(max(total, 1) / ROWS_PER_BUCKET)))
     keyed = keyed.withColumn("__bucket", F.shiftright("__hash", 64 - bits))
 
     of_source = Window.partitionBy("__source")
