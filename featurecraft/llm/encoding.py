@@ -21,6 +21,8 @@ _SPACE_RUN = "[ ][ \\x{9}-\\x{D}\\x{1C}-\\x{1F}\\x{85}\\x{A0}\\x{1680}\\x{2000}-
 
 #: Words that are encoded in one string.
 _TOGETHER = 300
+#: Words whose ids an encoder keeps, some 60 bytes each.
+_REMEMBERED = 1_500_000
 
 
 def read_model(path: str) -> str:
@@ -43,9 +45,14 @@ def runs(lengths: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes Arrow arrays of texts and ends every document with ``end_id``."""
+    """Encodes Arrow arrays of texts and ends every document with ``end_id``.
+
+    Meant to be broadcast: a Python worker then loads the tokenizer once, and the ids of up to
+    ``_REMEMBERED`` words serve all its tasks.
+    """
 
     def __init__(self, model: str, end_id: int):
+        self.model = model
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from tokenizers import Tokenizer
 
@@ -60,6 +67,10 @@ class Encoder:
         else:
             raise ValueError("this tokenizer has no id that can separate words")
         self.mark_id = ids[-1]
+        self.words, self.word_ids, self.word_lengths = pa.array([], pa.string()), ids[:0], np.empty(0, np.int64)
+
+    def __reduce__(self):
+        return type(self), (self.model, self.end_id)
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -67,7 +78,19 @@ class Encoder:
         return np.fromiter(chain.from_iterable(ids), np.int32, int(lengths.sum())), lengths
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of words that each follow a space, many to a string: a call per word costs more than its ids."""
+        """Ids of distinct words that each follow a space, as far as possible from earlier batches."""
+        place = pc.index_in(words, value_set=self.words)
+        new = words.filter(place.is_null())
+        place = place.fill_null(-1).to_numpy().astype(np.int64)
+        place[place < 0] = len(self.words) + np.arange(len(new))
+        ids, lengths = self._encode_new_words(new)
+        ids, lengths = np.concatenate([self.word_ids, ids]), np.concatenate([self.word_lengths, lengths])
+        if len(lengths) <= _REMEMBERED:
+            self.words, self.word_ids, self.word_lengths = pa.concat_arrays([self.words, new.cast(pa.string())]), ids, lengths
+        return gather(ids, runs(lengths)[place], lengths[place]), lengths[place]
+
+    def _encode_new_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Many words to a string: a call per word costs more than its ids."""
         marked = pc.binary_join_element_wise(" ", words, self.mark, "")
         bounds = pa.array([*range(0, len(words), _TOGETHER), len(words)], pa.int32())
         ids, _ = self._encode(pc.binary_join(pa.ListArray.from_arrays(bounds, marked), "").to_pylist())

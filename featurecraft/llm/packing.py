@@ -128,8 +128,10 @@ def pack(documents: DataFrame, model: str, end_id: int, size: int = 4096, doc_id
     Repeated rows are packed as often as they occur. Sequence ids are unique but not consecutive.
     """
 
+    shared = documents.sparkSession.sparkContext.broadcast(Encoder(model, end_id))
+
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = Encoder(model, end_id)
+        encode = shared.value
         vocabulary = encode.tokenizer.get_vocab()
         ends_sentence = np.zeros(max(*vocabulary.values(), end_id) + 1, bool)
         ends_sentence[[i for token, i in vocabulary.items() if token.removesuffix("</w>").endswith((".", "!", "?", "。"))]] = True

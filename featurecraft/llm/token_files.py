@@ -30,8 +30,10 @@ def write_token_files(documents: DataFrame, path: str, model: str, end_id: int,
     shuffled once, by id range; encoding happens on the way to the file.
     """
 
+    shared = documents.sparkSession.sparkContext.broadcast(Encoder(model, end_id))
+
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, before = Encoder(model, end_id), TaskContext.get().partitionId(), 0
+        encode, part, before = shared.value, TaskContext.get().partitionId(), 0
         for batch in batches:
             ids, lengths = encode(batch.column(1))
             ends = np.cumsum(lengths)
