@@ -1,10 +1,11 @@
 """Distributed running totals over a global order.
 
 A window with ``orderBy`` and no ``partitionBy`` (or with a few, huge partitions) runs in one task.
-Here the order key is cut into range buckets whose boundaries come from a small sample; each bucket
-is summed (a tiny table), bucket offsets are accumulated over that tiny table, and the rows of each
-bucket are accumulated in their own window partition. Ties in the full order key always land in one
-bucket, so the result equals the single-window answer. Only the sampled boundaries reach the driver.
+Here the rows are dealt into ranges of (group, order key), as many as the number of rows calls for.
+Each range is summed (a tiny table), the sums before each range are added up over that table, and the
+rows of a range are accumulated in their own window partition. Ranges follow the groups, so columns of
+very different value ranges share the work evenly. Ties in the full order key always land in one
+range, so the result equals the single-window answer.
 """
 
 from __future__ import annotations
@@ -14,51 +15,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BUCKET = "__fc_bucket"
+from featurecraft.session import cut_lineage
+
+_RANGE = "__fc_range"
 _OFFSET = "__fc_offset_"
-_SAMPLE_PER_BUCKET = 16
-
-
-def _bucket_boundaries(df: DataFrame, order_cols: Sequence[str], n_buckets: int, seed: int) -> list:
-    """Sorted sample boundaries of the order key; at most ``n_buckets - 1`` values reach the driver."""
-    if n_buckets <= 1:
-        return []
-    total = df.count()
-    if total == 0:
-        return []
-    want = n_buckets * _SAMPLE_PER_BUCKET
-    fraction = min(1.0, want / total)
-    key = F.struct(*[F.col(c) for c in order_cols]).alias("k")
-    sample = df.select(key).sample(False, fraction, seed).orderBy("k").limit(want * 2).collect()
-    if not sample:
-        return []
-    keys = [tuple(r["k"]) for r in sample]
-    step = max(1, len(keys) // n_buckets)
-    picked = []
-    for i in range(step, len(keys), step):
-        if not picked or keys[i] != picked[-1]:
-            picked.append(keys[i])
-    return picked[: n_buckets - 1]
-
-
-def _bucket_expr(df: DataFrame, order_cols: Sequence[str], boundaries: list) -> Column:
-    if not boundaries:
-        return F.lit(0)
-    types = {f.name: f.dataType for f in df.schema.fields}
-    if len(order_cols) == 1:
-        # one order column: compare plain values, not one-field structs
-        c = order_cols[0]
-        lits = [F.lit(b[0]).cast(types[c]) for b in boundaries]
-        key = F.col(c)
-    else:
-        lits = [
-            F.struct(*[F.lit(v).cast(types[c]).alias(c) for c, v in zip(order_cols, b)])
-            for b in boundaries
-        ]
-        key = F.struct(*[F.col(c).alias(c) for c in order_cols])
-    # a sum of plain comparisons, not a lambda over the boundaries: lambdas that read an outer
-    # column can be planned above the projection that still holds it
-    return sum((F.when(key >= b, 1).otherwise(0) for b in lits[1:]), F.when(key >= lits[0], 1).otherwise(0))
+
+#: Rows that one task orders and accumulates.
+ROWS_PER_RANGE = 250_000
 
 
 def running_totals(
@@ -68,53 +31,53 @@ def running_totals(
     partition_cols: Sequence[str] = (),
     descending: bool = False,
     inclusive: bool = True,
-    n_buckets: int = 64,
-    seed: int = 17,
+    rows_per_range: int = ROWS_PER_RANGE,
 ) -> DataFrame:
     """Add, for each name in ``values``, the running sum of that expression in the given order.
 
     ``order_cols`` must be non-NULL. With ``inclusive`` the current row is included; ties in the
     order columns are summed in an unspecified but consistent order, so callers that need a total
-    order add a tie-breaker column. ``descending`` runs the sum from the largest key down.
+    order add a tie-breaker column. ``descending`` runs the sum from the largest key down. The input
+    is computed once and kept in the checkpoint folder.
     """
-    order_cols = list(order_cols)
-    partition_cols = list(partition_cols)
-    staged = df.select("*", *[expr.alias(f"__fc_v_{name}") for name, expr in values.items()])
-    boundaries = _bucket_boundaries(staged, order_cols, n_buckets, seed)
-    staged = staged.withColumn(_BUCKET, _bucket_expr(staged, order_cols, boundaries))
+    order_cols, partition_cols = list(order_cols), list(partition_cols)
+    staged = cut_lineage(df.select("*", *[expr.alias(f"__fc_v_{name}") for name, expr in values.items()]))
+    n_ranges = -(-staged.count() // rows_per_range)
+    if n_ranges > 1:
+        ranged = staged.repartitionByRange(n_ranges, *partition_cols, *order_cols)
+        # kept, because range bounds are sampled anew whenever a plan runs again
+        staged = cut_lineage(ranged.withColumn(_RANGE, F.spark_partition_id()))
+    else:
+        staged = staged.withColumn(_RANGE, F.lit(0))
 
-    totals = staged.groupBy(*partition_cols, _BUCKET).agg(
+    totals = staged.groupBy(*partition_cols, _RANGE).agg(
         *[F.sum(f"__fc_v_{name}").alias(f"__fc_t_{name}") for name in values]
     )
-    bucket_order = F.col(_BUCKET).desc() if descending else F.col(_BUCKET).asc()
-    before = Window.partitionBy(*partition_cols).orderBy(bucket_order).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    range_order = F.col(_RANGE).desc() if descending else F.col(_RANGE).asc()
+    before = Window.partitionBy(*partition_cols).orderBy(range_order).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *partition_cols,
-        _BUCKET,
-        *[
-            F.coalesce(F.sum(f"__fc_t_{name}").over(before), F.lit(0)).alias(_OFFSET + name)
-            for name in values
-        ],
+        *[F.col(c).alias(f"__fc_g_{c}") for c in partition_cols],
+        F.col(_RANGE).alias("__fc_r"),
+        *[F.coalesce(F.sum(f"__fc_t_{name}").over(before), F.lit(0)).alias(_OFFSET + name) for name in values],
     )
-    joined = staged.join(offsets, on=partition_cols + [_BUCKET], how="inner")
+    same = F.col(_RANGE) == F.col("__fc_r")
+    for c in partition_cols:
+        same = same & F.col(c).eqNullSafe(F.col(f"__fc_g_{c}"))
 
     row_order = [F.col(c).desc() if descending else F.col(c).asc() for c in order_cols]
     frame_end = Window.currentRow if inclusive else -1
     within = (
-        Window.partitionBy(*partition_cols, _BUCKET)
+        Window.partitionBy(*partition_cols, _RANGE)
         .orderBy(*row_order)
         .rowsBetween(Window.unboundedPreceding, frame_end)
     )
-    out = joined.select(
-        *[c for c in df.columns],
+    return staged.join(offsets, same).select(
+        *df.columns,
         *[
             (F.col(_OFFSET + name) + F.coalesce(F.sum(f"__fc_v_{name}").over(within), F.lit(0))).alias(name)
             for name in values
         ],
     )
-    return out
 
 
 def row_positions(
@@ -123,11 +86,10 @@ def row_positions(
     name: str = "position",
     partition_cols: Sequence[str] = (),
     descending: bool = False,
-    n_buckets: int = 64,
 ) -> DataFrame:
     """1-based position of each row in a total order (the caller makes ``order_cols`` unique)."""
     return running_totals(
-        df, order_cols, {name: F.lit(1).cast("long")}, partition_cols, descending, True, n_buckets
+        df, order_cols, {name: F.lit(1).cast("long")}, partition_cols, descending
     )
 
 
@@ -136,7 +98,6 @@ def exact_quantiles(
     value_col: str,
     probs: Sequence[float],
     partition_cols: Sequence[str] = (),
-    n_buckets: int = 64,
 ) -> DataFrame:
     """Exact quantiles with linear interpolation at position q * (n - 1) of the ascending values.
 
@@ -154,8 +115,7 @@ def exact_quantiles(
         .groupBy(*partition_cols, value_col)
         .agg(F.count(F.lit(1)).alias("__fc_cnt"))
     )
-    ranked = running_totals(counts, [value_col], {"__fc_cum": F.col("__fc_cnt")}, partition_cols,
-                            n_buckets=n_buckets)
+    ranked = running_totals(counts, [value_col], {"__fc_cum": F.col("__fc_cnt")}, partition_cols)
     stats = ranked.groupBy(*partition_cols).agg(F.max("__fc_cum").alias("n"))
     positioned = ranked.join(stats, on=partition_cols, how="inner")
     picks = []

@@ -293,7 +293,8 @@ def group_bags(spark: SparkSession, base: str, max_group: int = 100) -> DataFram
     pub_n = F.when(is_app(), F.col("__app_n")).otherwise(F.col("__site_n"))
     df = df.select(
         "id", "user", "__group_n",
-        grouping.frequency_token(F.col("pub_id"), pub_n, 100, "pub_id", inclusive=True).alias("__pub_tok"),
+        F.when(is_app(), grouping.frequency_token(F.col("pub_id"), pub_n, 100, "app_id", inclusive=True))
+        .otherwise(grouping.frequency_token(F.col("pub_id"), pub_n, 100, "site_id", inclusive=True)).alias("__pub_tok"),
         grouping.frequency_token(F.col("c14"), F.col("__c14_n"), 100, "c14", inclusive=True).alias("__c14_tok"),
     )
     # the token table feeds both the bags and the rows they are attached to: materialise it once

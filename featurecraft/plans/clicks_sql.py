@@ -244,11 +244,12 @@ FROM h
 GROUP_BAGS_SQL = f"""
 WITH {IMP},
 c AS (SELECT *, {USER} AS usr, CASE WHEN site_id = 'e3d9a0f4' THEN app_id ELSE site_id END AS pub,
+        CASE WHEN site_id = 'e3d9a0f4' THEN 'app_id' ELSE 'site_id' END AS pname,
         count(*) OVER (PARTITION BY app_id) AS na, count(*) OVER (PARTITION BY site_id) AS ns,
         count(*) OVER (PARTITION BY c14) AS nc, count(*) OVER (PARTITION BY {USER}) AS ng FROM imp),
 t AS (SELECT usr, ng,
-        CASE WHEN (CASE WHEN site_id = 'e3d9a0f4' THEN na ELSE ns END) >= 100 THEN 'pub_id-' || pub
-             ELSE 'pub_id-less-' || (CASE WHEN site_id = 'e3d9a0f4' THEN na ELSE ns END) END AS pt,
+        CASE WHEN (CASE WHEN site_id = 'e3d9a0f4' THEN na ELSE ns END) >= 100 THEN pname || '-' || pub
+             ELSE pname || '-less-' || (CASE WHEN site_id = 'e3d9a0f4' THEN na ELSE ns END) END AS pt,
         CASE WHEN nc >= 100 THEN 'c14-' || c14 ELSE 'c14-less-' || nc END AS ct FROM c),
 toks AS (SELECT usr, 16 AS field, pt AS tok FROM t WHERE ng < 100
          UNION ALL SELECT usr, 17, ct FROM t WHERE ng < 100),

@@ -363,7 +363,7 @@ def nonlinear_features(spark: SparkSession, base: str) -> DataFrame:
         return finite_or_null(e)
 
     def inv(e: Column) -> Column:
-        return fin(safe_divide(F.lit(1.0), fin(e + F.lit(0.01))))
+        return fin(safe_divide(F.lit(1.0), e + F.lit(0.01)))  # 0 where e is infinite
 
     return long.select(
         "idx", "column",
@@ -586,7 +586,9 @@ def gazetteer_lookup(spark: SparkSession, base: str) -> tuple[DataFrame, DataFra
     pick = Window.partitionBy("city").orderBy(F.when(F.col("book") == "primary", 0).otherwise(1), "province")
     cities = g.withColumn("__r", F.row_number().over(pick)).where(F.col("__r") == 1).select(
         "city", "province", "lat", "lon", F.col("book").alias("source"))
-    provinces = cities.where(F.col("province").isNotNull()).groupBy("province").agg(
+    # a city of two provinces counts for both
+    provinces = g.select("province", "city").where(F.col("province").isNotNull()).distinct().join(
+        cities.drop("province"), "city").groupBy("province").agg(
         F.avg("lat").alias("p_lat"), F.avg("lon").alias("p_lon"))
     return cities, provinces
 
@@ -626,7 +628,7 @@ def _classes(n0: Column, n1: Column) -> Column:
     return (n0 > 0).cast("int") + (n1 > 0).cast("int")
 
 
-def mdl_cut_points(hist: DataFrame, max_levels: int = 12) -> DataFrame:
+def mdl_cut_points(hist: DataFrame) -> DataFrame:
     """Entropy-based cut points with the minimum description length stop (Fayyad and Irani, 1993).
 
     ``hist`` holds (column, value, n0, n1): class counts per distinct value. Each level cuts every
@@ -636,7 +638,7 @@ def mdl_cut_points(hist: DataFrame, max_levels: int = 12) -> DataFrame:
     """
     spark = hist.sparkSession
     cuts = spark.createDataFrame([], "column string, cut double")
-    for _ in range(max_levels):
+    while True:
         # interval of a value = number of accepted cuts below it (cuts per column are few)
         below = hist.select("column", "value").join(cuts, "column").where(F.col("cut") < F.col("value")) \
             .groupBy("column", "value").agg(F.count(F.lit(1)).alias("iv"))
@@ -659,9 +661,8 @@ def mdl_cut_points(hist: DataFrame, max_levels: int = 12) -> DataFrame:
         new = best.where(F.col("b.gain") > F.col("b.bound")).select("column", F.col("b.value").alias("cut"))
         new = new.join(cuts, ["column", "cut"], "left_anti")
         if new.isEmpty():
-            break
+            return cuts
         cuts = cut_lineage(cuts.unionByName(new))
-    return cuts
 
 
 def supervised_bins(spark: SparkSession, base: str) -> DataFrame:

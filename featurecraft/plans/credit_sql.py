@@ -180,7 +180,7 @@ def _fin(e: str) -> str:
 
 
 def _inv(e: str) -> str:
-    d = _fin(f"({e}) + 0.01")
+    d = f"(({e}) + 0.01)"
     return _fin(f"(CASE WHEN {d} = 0 THEN NULL ELSE 1 / {d} END)")
 
 
@@ -312,7 +312,9 @@ WITH g AS (SELECT {_clean('city', '市')} AS city, {_clean('province', '省')} A
            FROM gazetteer WHERE lat IS NOT NULL AND lon IS NOT NULL),
 c AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY city ORDER BY book <> 'primary', province) AS r
                      FROM g WHERE city IS NOT NULL) WHERE r = 1),
-p AS (SELECT province, avg(lat) AS plat, avg(lon) AS plon FROM c WHERE province IS NOT NULL GROUP BY province),
+p AS (SELECT province, avg(lat) AS plat, avg(lon) AS plon
+      FROM (SELECT DISTINCT province, city FROM g WHERE province IS NOT NULL) JOIN (SELECT city, lat, lon FROM c) USING (city)
+      GROUP BY province),
 l AS (SELECT idx, {_clean('user_info_2', '市')} AS city, {_clean('user_info_7', '省')} AS province FROM loans)
 SELECT l.idx, coalesce(c.lat, p.plat) AS lat, coalesce(c.lon, p.plon) AS lon,
   CASE WHEN c.lat IS NOT NULL THEN c.book WHEN p.plat IS NOT NULL THEN 'province' END AS source

@@ -48,8 +48,9 @@ def _weather_number(col: str) -> Column:
 def weather_clean(spark: SparkSession, base: str) -> DataFrame:
     """Typed weather observations in local wall time, one per (station, observation time)."""
     w = read_table(spark, base, "weather")
-    utc = F.try_to_timestamp(F.col("dateutc"), F.lit("yyyy-MM-dd HH:mm:ss"))
-    w = w.withColumn("__utc", F.to_timestamp_ntz(utc.cast("string"))).where(F.col("__utc").isNotNull()).distinct()
+    # without a zone: an hour that the session's time zone skips is still a reading
+    is_time = F.col("dateutc").rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$")
+    w = w.withColumn("__utc", F.when(is_time, F.col("dateutc").try_cast("timestamp_ntz"))).where(F.col("__utc").isNotNull()).distinct()
     cols = {}
     for src, dst in WEATHER_NUMBERS.items():
         if src == "windspeedkmh":

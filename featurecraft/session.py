@@ -53,6 +53,12 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return output_dir(spark, *parts, uuid.uuid4().hex[:12])
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever store the path names."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder so that lost executors recompute nothing upstream."""
     checkpoint_dir(df.sparkSession)

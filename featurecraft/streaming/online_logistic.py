@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurecraft.functions.hashing import md5_mod
-from featurecraft.session import cut_lineage
+from featurecraft.session import cut_lineage, path_exists
 from featurecraft.sources.tables import IMPRESSION_FIELDS
 
 HASH_DIM = 2 ** 15
@@ -69,11 +69,9 @@ def evaluate(rows: DataFrame, weights: DataFrame) -> DataFrame:
 
 
 def _latest_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    try:
-        table = spark.read.parquet(path)
-    except Exception:  # no batch written yet
+    if not path_exists(spark, path):  # no batch written yet
         return None
-    earlier = table.where(F.col("batch_id") < batch_id)
+    earlier = spark.read.parquet(path).where(F.col("batch_id") < batch_id)
     last = earlier.select(F.max("batch_id")).first()[0]
     return None if last is None else earlier.where(F.col("batch_id") == last).drop("batch_id")
 
@@ -113,5 +111,5 @@ def stream_metrics(spark: SparkSession, out: str) -> DataFrame:
 
 def deduplicated(stream: DataFrame, delay: str = "6 hours") -> DataFrame:
     """Drop repeated deliveries of an id within the watermark (copies share their hour)."""
-    events = stream.withColumn("event_time", F.to_timestamp(F.concat(F.lit("20"), F.col("hour")), "yyyyMMddHH"))
+    events = stream.withColumn("event_time", F.to_timestamp(F.concat(F.lit("20"), F.col("hour"), F.lit("Z")), "yyyyMMddHHX"))
     return events.withWatermark("event_time", delay).dropDuplicates(["id", "event_time"])

@@ -71,12 +71,12 @@ def test_running_totals_equal_single_window(spark):
     rng = random.Random(7)
     rows = [(rng.choice("xyz"), rng.randint(0, 30), i, rng.randint(0, 5)) for i in range(600)]
     df = spark.createDataFrame(rows, "g string, s int, t int, v int").repartition(5)
-    got = prefix.running_totals(df, ["s", "t"], {"cum": F.col("v")}, ["g"], n_buckets=7)
+    got = prefix.running_totals(df, ["s", "t"], {"cum": F.col("v")}, ["g"], rows_per_range=7)
     w = Window.partitionBy("g").orderBy("s", "t").rowsBetween(Window.unboundedPreceding, 0)
     want = df.withColumn("cum", F.sum("v").over(w))
     assert sorted(got.collect()) == sorted(want.collect())
     got_desc = prefix.running_totals(df, ["s", "t"], {"cum": F.col("v")}, ["g"], descending=True,
-                                     inclusive=False, n_buckets=5)
+                                     inclusive=False, rows_per_range=5)
     w2 = Window.partitionBy("g").orderBy(F.col("s").desc(), F.col("t").desc()).rowsBetween(
         Window.unboundedPreceding, -1)
     want2 = df.withColumn("cum", F.coalesce(F.sum("v").over(w2), F.lit(0)))
@@ -85,7 +85,7 @@ def test_running_totals_equal_single_window(spark):
 
 def test_exact_quantiles_interpolate(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (4.0,), (None,)], "x double")
-    q = prefix.exact_quantiles(df, "x", [0.0, 0.25, 0.5, 1.0], n_buckets=3).first()
+    q = prefix.exact_quantiles(df, "x", [0.0, 0.25, 0.5, 1.0]).first()
     assert (q.n, q.q_0, q.q_1, q.q_2, q.q_3) == (4, 1.0, 1.75, 2.5, 4.0)
 
 
