@@ -11,6 +11,7 @@ be one token.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -22,7 +23,7 @@ _SPACE_RUN = "[ ][ \\x{9}-\\x{D}\\x{1C}-\\x{1F}\\x{85}\\x{A0}\\x{1680}\\x{2000}-
 #: Words that are encoded in one string.
 _TOGETHER = 300
 #: Words whose ids an encoder keeps, some 60 bytes each.
-_REMEMBERED = 1_500_000
+_REMEMBERED = 1_000_000
 
 
 def read_model(path: str) -> str:
@@ -31,6 +32,16 @@ def read_model(path: str) -> str:
         return f.read()
 
 
+def portions(batches: Iterable[pa.RecordBatch], column: int, size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in smaller batches of about ``size`` bytes of text, or one longer text."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        bounds = np.flatnonzero(np.diff(ends // size, prepend=0, append=-1))
+        for start, end in zip([0, *bounds], [*bounds, len(ends)]):
+            if start < end:
+                yield batch.slice(start, end - start)
+
+
 def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The runs ``values[start : start + length]``, one after the other."""
     ends = np.cumsum(lengths)

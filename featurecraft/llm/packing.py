@@ -6,8 +6,8 @@ costs a little, one inside a sentence costs much, and every unused place of a se
 the possible cuts the best start of a sequence is the minimum of a sliding window, which a monotone
 queue yields in constant time per cut.
 
-Every task packs the documents of its own partition; nothing is shuffled. A task holds one batch of
-documents and the unfinished sequence of the batch before.
+Every task packs the documents of its own partition; nothing is shuffled. A task holds some megabytes
+of text and the unfinished sequence of the batch before.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurecraft.llm.encoding import Encoder
+from featurecraft.llm.encoding import Encoder, portions
 
 #: Cost of a cut, in unused places of a sequence.
 AFTER_SENTENCE, INSIDE_SENTENCE = 16, 256
@@ -136,7 +136,7 @@ def pack(documents: DataFrame, model: str, end_id: int, size: int = 4096, doc_id
         ends_sentence = np.zeros(max(*vocabulary.values(), end_id) + 1, bool)
         ends_sentence[[i for token, i in vocabulary.items() if token.removesuffix("</w>").endswith((".", "!", "?", "。"))]] = True
         packer = _Packer(size, ends_sentence, TaskContext.get().partitionId() << 40)
-        for batch in batches:
+        for batch in portions(batches, column=1):
             row_id = batch.column(0)
             packer.add(row_id.fill_null(0).to_numpy(), row_id.is_null().to_numpy(zero_copy_only=False), *encode(batch.column(1)))
             if (out := packer.take(last=False)) is not None:

@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from featurecraft.llm.encoding import Encoder
+from featurecraft.llm.encoding import Encoder, portions
 from featurecraft.llm.storage import stored
 
 _SCHEMA = "doc_id long, part int, part_start long, n_tokens int, ids array<int>"
@@ -34,7 +34,7 @@ def write_token_files(documents: DataFrame, path: str, model: str, end_id: int,
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part, before = shared.value, TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in portions(batches, column=1):
             ids, lengths = encode(batch.column(1))
             ends = np.cumsum(lengths)
             offsets = pa.array(np.concatenate([[0], ends]), pa.int32())
