@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from featurecraft.operators import blending, metrics
 from featurecraft.operators.identity import is_app, segment
+from featurecraft.session import fresh_path
 from featurecraft.sources.tables import impressions, model_scores
 
 BASE_MODEL = "ffm_base"
@@ -151,14 +152,16 @@ def export_lines(df: DataFrame) -> DataFrame:
 def write_prediction_csv(lines: DataFrame, out: str) -> None:
     """One gzipped CSV with header id,click; the sort is distributed, only the final write is single."""
     (lines.select("id", F.col("click_text").alias("click")).coalesce(1)
-     .write.mode("overwrite").option("header", True).option("compression", "gzip").csv(out))
+     .write.option("header", True).option("compression", "gzip").csv(out))
 
 
 def prediction_export(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Calibrated test-day predictions as id-ordered text at four decimals; written when ``out`` is set."""
+    """Calibrated test-day predictions as id-ordered text at four decimals.
+
+    They are written as one file to the new folder ``out``, by default one in the session's output folder.
+    """
     lines = export_lines(mean_calibration(spark, base))
-    if out:
-        write_prediction_csv(lines, out)
+    write_prediction_csv(lines, out or fresh_path(spark, "click_predictions"))
     return lines
 
 

@@ -22,9 +22,10 @@ from featurecraft.operators.identity import (
     segment,
 )
 from featurecraft.operators.prefix import running_totals
-from featurecraft.session import cut_lineage
+from featurecraft.session import cut_lineage, fresh_path
 from featurecraft.operators.sampling import bernoulli_keep, poisson_copies, split_by_weights
 from featurecraft.sources.tables import IMPRESSION_FIELDS, impressions
+from featurecraft.sources.writers import export_lines
 
 FIRST_HOUR = "26020200"
 VALIDATION_DAY = "260211"
@@ -275,9 +276,15 @@ def field_aware_lines(rows: DataFrame) -> DataFrame:
     ))
 
 
-def field_aware_rows(spark: SparkSession, base: str) -> DataFrame:
-    """Each impression as a field-aware text row of its 15 hashed fields."""
-    return field_aware_lines(hashed_fields(spark, base)).select("id", "segment", "line")
+def field_aware_rows(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Each impression as a field-aware text row of its 15 hashed fields.
+
+    The rows are written with a folder per segment to the new folder ``out``, by default one in the
+    session's output folder.
+    """
+    df = field_aware_lines(hashed_fields(spark, base))
+    export_lines(df, out or fresh_path(spark, "field_aware_lines"), partition_by=["segment"])
+    return df.select("id", "segment", "line")
 
 
 def group_bags(spark: SparkSession, base: str, max_group: int = 100) -> DataFrame:
@@ -462,10 +469,13 @@ def split_of_day(hour_col: str = "hour"):
 
 
 def vw_export(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Namespaced text line per impression; with ``out`` the lines are written per split."""
+    """Namespaced text line per impression.
+
+    The lines are written with a folder per split to the new folder ``out``, by default one in the
+    session's output folder.
+    """
     df = vw_lines(impressions(spark, base, ["click", "hour"] + IMPRESSION_FIELDS))
-    if out:
-        df.select(split_of_day().alias("split"), "line").write.mode("overwrite").partitionBy("split").text(out)
+    export_lines(df.withColumn("split", split_of_day()), out or fresh_path(spark, "click_lines"), partition_by=["split"])
     return df.select("id", "line")
 
 
@@ -482,10 +492,14 @@ def write_partitioned(df: DataFrame, out: str) -> None:
 
 
 def partitioned_write(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Route impressions to app and web outputs partitioned by segment and day."""
-    df = partitioned_rows(spark, base)
-    if out:
-        write_partitioned(df.drop("user"), out)
-    return df.select("id", "segment", "day", "click", "pub_id", "pub_domain", "pub_category",
+    """Route impressions to app and web outputs partitioned by segment and day.
+
+    The table is written to ``out``, by default a new folder in the session's output folder, and its
+    rows are returned from there.
+    """
+    df = partitioned_rows(spark, base).drop("user")
+    out = out or fresh_path(spark, "impressions_by_segment")
+    write_partitioned(df, out)
+    return spark.read.schema(df.schema).parquet(out).select("id", "segment", "day", "click", "pub_id", "pub_domain", "pub_category",
                      "device_id_count", "device_ip_count", "user_count", "user_hour_count")
 

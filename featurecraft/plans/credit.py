@@ -171,7 +171,7 @@ def clean_impute(spark: SparkSession, base: str, stats_out: str | None = None) -
     df = missing_to_null(loans(spark, base, ["idx", "target"] + cols), cols)
     stats = fit_impute(labelled(df), THIRD_PARTY, WEB_INFO)
     if stats_out:
-        stats.write.mode("overwrite").parquet(stats_out)
+        stats.write.parquet(stats_out)
         stats = spark.read.parquet(stats_out)
     return apply_impute(df, stats, cols).select("idx", *cols)
 
@@ -231,7 +231,7 @@ def scaling(spark: SparkSession, base: str, stats_out: str | None = None) -> Dat
     df = missing_to_null(loans(spark, base, ["idx", "target"] + THIRD_PARTY), THIRD_PARTY)
     stats = fit_scaling(labelled(df), THIRD_PARTY)
     if stats_out:
-        stats.write.mode("overwrite").parquet(stats_out)
+        stats.write.parquet(stats_out)
         stats = spark.read.parquet(stats_out)
     long = profiling.long_values(df, THIRD_PARTY, keep=["idx"]).select(
         "idx", "column", F.col("value").cast("double").alias("x"))

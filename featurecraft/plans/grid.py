@@ -14,6 +14,7 @@ from featurecraft.functions.timefmt import calendar_fields, day_type
 from featurecraft.operators.metrics import regression_metrics
 from featurecraft.operators.prefix import exact_quantiles
 from featurecraft.operators.timejoin import nearest_time_join, value_at_offsets
+from featurecraft.session import fresh_path
 from featurecraft.sources.tables import read_table
 
 HOLIDAYS = ["2025-01-01", "2025-01-20", "2025-02-17"]  # listed public holidays of the load period
@@ -155,23 +156,28 @@ def forecast_accuracy(spark: SparkSession, base: str) -> DataFrame:
     return per_zone.unionByName(overall)
 
 
-def training_set(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Hourly load per zone with nearest weather, calendar fields and exact 1, 24 and 48 hour lags.
-
-    With ``out`` the table is written partitioned by zone.
-    """
+def hourly_features(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly load per zone with nearest weather, calendar fields and exact 1, 24 and 48 hour lags."""
     hourly = merged_load(spark, base, on_the_hour=True)
     with_w = _with_weather(hourly, weather_clean(spark, base))
     lags = value_at_offsets(hourly.select("ptid", "ts", "load"), ["ptid"], "ts", "load",
                             {"t_m1": "1 HOURS", "t_m24": "24 HOURS", "t_m48": "48 HOURS"}).drop("load")
     df = with_w.join(lags, ["ptid", "ts"], "left")
-    df = df.select(
+    return df.select(
         "ptid", "ts", "load", "weather_time", "temperature_f", "humidity", "wind_speed_kmh",
         F.weekday("ts").cast("int").alias("dow"), F.dayofyear("ts").cast("int").alias("doy"),
         F.dayofmonth("ts").cast("int").alias("day"), F.month("ts").cast("int").alias("month"),
         F.hour("ts").cast("int").alias("hour"), "t_m1", "t_m24", "t_m48",
         (F.col("load") - F.col("t_m24")).alias("tdif"), "name",
     )
-    if out:
-        df.write.mode("overwrite").partitionBy("name").parquet(out)
-    return df.drop("name")
+
+
+def training_set(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """``hourly_features``, written partitioned by zone to the new folder ``out`` and read from there.
+
+    By default that is a folder in the session's output folder.
+    """
+    df = hourly_features(spark, base)
+    out = out or fresh_path(spark, "load_training_set")
+    df.write.partitionBy("name").parquet(out)
+    return spark.read.schema(df.schema).parquet(out).drop("name")

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featurecraft.session import fresh_path
 from featurecraft.sources.tables import read_table
+from featurecraft.sources.writers import export_sparse
 
 N_FIELDS = 24
 LARGEST = 1.7976931348623157e308  # the largest double, used by the logs as a sentinel
@@ -83,7 +85,8 @@ def ingest_report(spark: SparkSession, base: str) -> DataFrame:
 def training_rows(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Labelled sparse rows ``(index, value)`` of accepted lines, ascending by feature index.
 
-    With ``out`` the rows are also written as zero-based sparse text ``label index:value ...``.
+    The rows are also written as zero-based sparse text ``label index:value ...`` to the new folder ``out``,
+    by default one in the session's output folder.
     """
     names = feature_list(spark, base)
     df = accepted(spark, base).withColumn("pairs", parse_pairs(F.col("fields"), False))
@@ -97,10 +100,7 @@ def training_rows(spark: SparkSession, base: str, out: str | None = None) -> Dat
         entries.append(F.struct(F.lit(i).alias("index"), v.alias("value")))
     feats = F.filter(F.array(*entries), lambda e: e["value"].isNotNull())
     rows = df.select("label", feats.alias("features"))
-    if out:
-        text = F.concat_ws(" ", F.col("label").cast("string"), F.array_join(F.transform(
-            "features", lambda e: F.concat(e["index"].cast("string"), F.lit(":"), e["value"].cast("string"))), " "))
-        rows.select(text.alias("value")).write.mode("overwrite").text(out)
+    export_sparse(rows, out or fresh_path(spark, "search_training_text"))
     return rows
 
 

@@ -22,22 +22,25 @@ def sparse_line(label: Column, features: Column, gbdt: bool = False) -> Column:
 def export_sparse(df: DataFrame, path: str, label: str = "label", features: str = "features",
                   gbdt: bool = False) -> None:
     """Write sparse rows of (index, value) structs as text lines."""
-    df.select(sparse_line(F.col(label), F.col(features), gbdt).alias("value")).write.mode("overwrite").text(path)
+    df.select(sparse_line(F.col(label), F.col(features), gbdt).alias("value")).write.text(path)
 
 
 def export_lines(df: DataFrame, path: str, line: str = "line", partition_by: list[str] | None = None) -> None:
     """Write a prepared text column, optionally one folder per value of ``partition_by``."""
-    writer = df.select(*(partition_by or []), F.col(line).alias("value")).write.mode("overwrite")
+    writer = df.select(*(partition_by or []), F.col(line).alias("value")).write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.text(path)
 
 
 def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Persist a feature table or fitted statistics as Parquet (replacing what was there)."""
-    writer = df.write.mode("overwrite")
+    """Persist a feature table or fitted statistics as Parquet.
+
+    Without partitions ``path`` must be a new folder; with them, a rerun replaces the partitions it writes.
+    """
+    writer = df.write
     if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.parquet(path)
 
 
