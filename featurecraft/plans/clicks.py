@@ -242,7 +242,7 @@ def hashed_tokens(df: DataFrame) -> DataFrame:
     return df.withColumn("tokens", F.array(*raw, hour, ip, dev, uh, hist))
 
 
-def _hashed_rows(spark: SparkSession, base: str, extra: list[str] | None = None) -> DataFrame:
+def hashed_rows(spark: SparkSession, base: str, extra: list[str] | None = None) -> DataFrame:
     cols = ["click", "hour", "site_id", "site_domain", "site_category", "app_id", "app_domain", "app_category",
             "device_id", "device_ip", "device_model", "device_conn_type", "banner_pos", "c14", "c17", "c20", "c21"]
     df = impressions(spark, base, cols + (extra or []))
@@ -259,7 +259,7 @@ def _hashed_rows(spark: SparkSession, base: str, extra: list[str] | None = None)
 
 def hashed_fields(spark: SparkSession, base: str) -> DataFrame:
     """The 15 hashed feature indices of the base click model for every impression."""
-    return _hashed_rows(spark, base).select("id", "label", "segment", "features")
+    return hashed_rows(spark, base).select("id", "label", "segment", "features")
 
 
 FIELD_WEIGHT_TEXT = "0.36514837167011077179"  # sqrt(2) / sqrt(15) printed with 20 decimals
