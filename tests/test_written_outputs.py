@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from data_folder import data_root
 from featurecraft.plans import click_scores, clicks, grid, models, search
 
 
