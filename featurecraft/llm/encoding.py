@@ -68,7 +68,6 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(model)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.end_id = end_id
         # what separates words in one string and always becomes one id of its own
         for self.mark in ("\n", " \x01"):

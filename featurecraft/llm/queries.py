@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurecraft.llm import (
-    decontaminate, encoding, packing, quality_rules, sanitize, secret_scan, shards, simhash, spans, text_scores, token_files,
+    decontaminate, encoding, packing, quality_rules, ranked_search, sanitize, secret_scan, shards, simhash, spans, text_scores,
+    token_counts, token_files, whitening,
 )
 from featurecraft.session import fresh_path
 from featurecraft.sources.tables import read_table
@@ -122,3 +123,39 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     """Documents that hold 80 % or more of a test item's five-word shingles."""
     return decontaminate.find_contained(
         read_table(spark, tables, "documents", ["doc_id", "text"]), read_table(spark, tables, "benchmark"))
+
+
+def document_token_counts(spark: SparkSession, tables: str, cache: str | None = None, limit: int = 1024) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than ``limit`` tokens.
+
+    Counts that the folder ``cache`` holds are not made again. By default a new cache is begun.
+    """
+    counts = token_counts.count_tokens(read_table(spark, tables, "documents", ["doc_id", "text"]),
+                                       cache or fresh_path(spark, "token_cache"), tokenizer_model("byte_bpe_50k.json"))
+    return counts.select("*", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def benchmark_search(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents that answer each benchmark item best."""
+    return ranked_search.rank_documents(read_table(spark, tables, "documents", ["doc_id", "text"]),
+                                        read_table(spark, tables, "benchmark", ["item_id", "text"]))
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The eight strongest components of every embedding at unit variance, a row each.
+
+    Entries are first rounded down to steps of 1/1024. ``deviation`` tells exactly how far a vector lies from
+    the mean: the sum of (n x - S)^2 over its dimensions, or NULL where that is beyond a 64-bit number.
+    """
+    vectors = read_table(spark, tables, "embeddings", ["vec_id", "embedding"]).where(whitening.is_usable(F.col("embedding")))
+    steps = F.transform("embedding", lambda c: F.floor(1024 * c.cast("double")) + 100_000)
+    rows = whitening.indexed(vectors.select("vec_id", steps.alias("x")), "x")
+    model = whitening.fit(rows, "x")
+    white, error = whitening.whiten(rows, "x", model)
+    away = F.zip_with(F.col("x"), F.lit([int(s) for s in model.sums]).cast("array<long>"),
+                      lambda x, s: F.try_subtract(F.try_multiply(F.lit(model.count), x.cast("long")), s))
+    deviation = F.aggregate(away, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    explained = F.lit((model.eigenvalues[:8] / (model.trace or 1.0)).tolist()).cast("array<double>")
+    return (white.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation",
+                    "whitened", F.get(explained, F.col("at")).alias("explained"), F.lit(error).alias("identity_error")))
