@@ -151,7 +151,7 @@ def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     steps = F.transform("embedding", lambda c: F.floor(1024 * c.cast("double")) + 100_000)
     rows = whitening.indexed(vectors.select("vec_id", steps.alias("x")), "x")
     model = whitening.fit(rows, "x")
-    white, error = whitening.whiten(rows, "x", model)
+    white, error = whitening.whiten(rows, model)
     away = F.zip_with(F.col("x"), F.lit([int(s) for s in model.sums]).cast("array<long>"),
                       lambda x, s: F.try_subtract(F.try_multiply(F.lit(model.count), x.cast("long")), s))
     deviation = F.aggregate(away, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))

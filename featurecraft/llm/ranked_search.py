@@ -134,7 +134,7 @@ def _best_documents(postings: DataFrame, sharing: Sharing, queries: int, weights
                     n_terms: int, best: int) -> DataFrame:
     """``query, doc_id, score``: the leading documents of each task for each query."""
     shared = postings.sparkSession.sparkContext.broadcast((sharing, weights))
-    step = max(1, _CELLS // sharing.nodes)
+    step = max(1, _CELLS // max(1, sharing.nodes))
 
     def ranked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sharing, weights = shared.value

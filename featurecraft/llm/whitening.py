@@ -30,17 +30,14 @@ BLOCKS_PER_TASK = 8
 @dataclass(frozen=True)
 class Whitening:
     """What was fitted: ``sums`` of all ``count`` vectors, eigenvalues and eigenvectors (columns) in falling
-    order, and ``trace``, the total variance."""
+    order, and ``trace``, the total variance. ``blocks`` are the centred vectors themselves."""
 
     count: int
     sums: np.ndarray
     eigenvalues: np.ndarray
     eigenvectors: np.ndarray
     trace: float
-
-    @property
-    def mean(self) -> np.ndarray:
-        return self.sums / self.count
+    blocks: BlockMatrix | None
 
 
 def is_usable(vector: Column) -> Column:
@@ -95,14 +92,15 @@ def fit(rows: DataFrame, column: str) -> Whitening:
     """Mean and principal components of all vectors of ``rows``, a result of :func:`indexed`."""
     count, sums = rows.count(), _sums(rows, column)
     if not len(sums):
-        return Whitening(count, sums, sums, np.empty((0, 0)), 0.0)
-    covariance = _covariance(_blocks(rows, column, sums / count), count)
+        return Whitening(count, sums, sums, np.empty((0, 0)), 0.0, None)
+    blocks = _blocks(rows, column, sums / count)
+    covariance = _covariance(blocks, count)
     values, directions = np.linalg.eigh((covariance + covariance.T) / 2)
-    return Whitening(count, sums, values[::-1], directions[:, ::-1], float(np.trace(covariance)))
+    return Whitening(count, sums, values[::-1], directions[:, ::-1], float(np.trace(covariance)), blocks)
 
 
-def whiten(rows: DataFrame, column: str, model: Whitening, components: int = 8, into: str = "whitened") -> tuple[DataFrame, float]:
-    """``rows`` with the array ``into``: their first ``components`` principal components at unit variance.
+def whiten(rows: DataFrame, model: Whitening, components: int = 8, into: str = "whitened") -> tuple[DataFrame, float]:
+    """The fitted ``rows`` with the array ``into``: their first ``components`` principal components at unit variance.
 
     Components without variance beyond rounding are left out, so constant vectors get an empty array.
     The second value is the largest absolute difference between the covariance of the result and the
@@ -116,7 +114,7 @@ def whiten(rows: DataFrame, column: str, model: Whitening, components: int = 8,
     spark = rows.sparkSession
     matrix = DenseMatrix(len(scale), kept, scale.T.ravel())
     projection = BlockMatrix(spark.sparkContext.parallelize([((0, 0), matrix)], 1), len(scale), kept)
-    product = _blocks(rows, column, model.mean).multiply(projection).toIndexedRowMatrix()
+    product = model.blocks.multiply(projection).toIndexedRowMatrix()
     projected = MLUtils.convertVectorColumnsToML(callMLlibFunc("getIndexedRows", product._java_matrix_wrapper._java_model), "vector")
     white = stored(projected.select("index", vector_to_array("vector").alias(into)), "whitened")
     covariance = _covariance(_blocks(white, into, _sums(white, into) / model.count), model.count)

@@ -12,14 +12,14 @@ from featurecraft.llm.encoding import Encoder, read_model
 
 END = 2
 ODD = [None, "", " ", "  ", "a", " a", "a ", "a  b", "a   b", "a \n b", "a\n b", "a  \nb", "\n", "it's the 's end.", "x, y. Z.\nW, 1, 2.",
-       "one two  three", "́accent ́ alone", "<|endoftext|> <|startoftext|>", "tab\tand\x01mark \x01 here", "é, ß. ñ.", ".,., ,."]
+       "one two  three", "́accent ́ alone", "<|endoftext|> <|startoftext|>", "a<|endoftext|>, b <|endoftext|>. <|endoftext|>\n<|endoftext|>'s",
+       "tab\tand\x01mark \x01 here", "é, ß. ñ.", ".,., ,."]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
 def both(request):
     path = os.path.join(os.environ["TOKENIZER_DIR"], request.param)
     whole = Tokenizer.from_file(path)
-    whole.encode_special_tokens = True
     return Encoder(read_model(path), END), whole
 
 
