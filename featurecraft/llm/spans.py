@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,15 +31,31 @@ def in_order(spans: Column, kinds: Sequence[str]) -> Column:
         F.element_at(place, s["place"].cast("int")).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
 
 
-def redacted(text: Column, spans: Column, mark: Callable[[Column, Column], Column]) -> Column:
-    """``text`` with ``mark(kind, old text)`` in place of each span. Of overlapping spans the first counts."""
+def clear_of(spans: Sequence[tuple[str, int, int]]) -> Callable[[int, int], bool]:
+    """A test whether a range touches none of the spans, which are in order of their start."""
+    starts, reached = [start for _, start, _ in spans], list(accumulate((end for *_, end in spans), max))
+
+    def clear(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return not before or reached[before - 1] <= start
+
+    return clear
 
-    def step(state: Column, span: Column) -> Column:
-        old = F.substring(text, span["start"] + 1, span["end"] - span["start"])
-        between = F.substring(text, state["end"] + 1, span["start"] - state["end"])
-        return F.when(span["start"] < state["end"], state).otherwise(
-            F.struct(F.concat(state["done"], between, mark(span["kind"], old)).alias("done"), span["end"].alias("end")))
 
-    begin = F.struct(F.lit("").alias("done"), F.lit(0).alias("end"))
-    return F.when(F.size(spans) > 0, F.aggregate(
-        spans, begin, step, lambda s: F.concat(s["done"], F.substring(text, s["end"] + 1, F.length(text))))).otherwise(text)
+def redacted(text: Column, spans: Column, mark: Callable[[str, str], str]) -> Column:
+    """``text`` with ``mark(kind, old text)`` in place of each span. Of overlapping spans the first counts."""
+
+    @F.arrow_udf("string")
+    def replaced(texts: pa.Array, found: pa.Array) -> pa.Array:
+        done = []
+        for text, spans in zip(texts.to_pylist(), found.to_pylist()):
+            pieces, end = [], 0
+            for span in spans if text is not None else ():
+                if span["start"] >= end:
+                    pieces += [text[end:span["start"]], mark(span["kind"], text[span["start"]:span["end"]])]
+                    end = span["end"]
+            done.append(None if text is None else "".join([*pieces, text[end:]]))
+        return pa.array(done, pa.string())
+
+    touched = F.size(spans) > 0  # other texts stay where they are
+    return F.when(touched, replaced(F.when(touched, text), spans)).otherwise(text)

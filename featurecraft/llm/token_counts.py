@@ -74,11 +74,11 @@ def count_tokens(documents: DataFrame, cache: str, model: str, doc_id: str = "do
     rows = stored(docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                               content_digest(F.col("text"), model).alias("digest")), "digests")
     # one row speaks for each digest, so that the texts of its copies stay where they are
-    missing = stored(rows.groupBy("digest").agg(F.min("doc_id").alias("asked_id"))
-                     .join(read_cache(spark, cache, version), "digest", "left_anti"), "missing")
+    known = stored(rows.groupBy("digest").agg(F.min("doc_id").alias("asked_id"))
+                   .join(read_cache(spark, cache, version), "digest", "left"), "known")
+    missing = known.where("n_tokens is null").select(F.col("digest").alias("asked"), "asked_id")
     texts = (docs.withColumn("digest", content_digest(F.col("text"), model))
-             .join(missing.withColumnRenamed("digest", "asked"),
-                   (F.col("digest") == F.col("asked")) & F.col("doc_id").eqNullSafe(F.col("asked_id")), "left_semi"))
+             .join(missing, (F.col("digest") == F.col("asked")) & F.col("doc_id").eqNullSafe(F.col("asked_id")), "left_semi"))
     shared = spark.sparkContext.broadcast(Encoder(model, end_id=0))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,6 +86,9 @@ def count_tokens(documents: DataFrame, cache: str, model: str, doc_id: str = "do
             _, lengths = shared.value(batch.column(1))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(lengths - 1)], names=["digest", "n_tokens"])
 
-    fresh = texts.select("digest", "text").mapInArrow(counted, "digest binary, n_tokens long")
+    # repeated rows may speak twice
+    fresh = stored(texts.select("digest", "text").mapInArrow(counted, "digest binary, n_tokens long")
+                   .groupBy("digest").agg(F.max("n_tokens").alias("n_tokens")), "fresh")
     fresh.write.mode("append").parquet(f"{cache.rstrip('/')}/version={version}")
-    return rows.join(read_cache(spark, cache, version), "digest").select("doc_id", "n_bytes", "n_tokens")
+    counts = known.where("n_tokens is not null").select("digest", "n_tokens").unionByName(fresh)
+    return rows.join(counts, "digest").select("doc_id", "n_bytes", "n_tokens")

@@ -71,9 +71,10 @@ def test_contained_items(spark, rows, documents, nothing):
         (1, " ".join(long_text[9000:9040]).upper()),  # whole, in another case
         (2, " ".join(long_text[100:138] + ["new"] * 2)),  # 34 of 36 shingles
         (3, " ".join(own[:20] + ["other"] * 20)),  # less than half
-        (4, "one"), (5, None), (6, " "), (None, " ".join(own[20:50])), (7, "one two three")], "item_id long, text string")
+        (4, "one"), (5, None), (6, " "), (None, " ".join(own[20:50])), (7, "one two three"),
+        (8, " ".join(long_text[20_000:20_003])), (9, " ".join(long_text[5:9])), (10, " ".join(long_text[7:9]))], "item_id long, text string")
     got = {(r.doc_id, r.item_id) for r in decontaminate.find_contained(documents, items).collect()}
-    assert got == {(206, 1), (206, 2), (203, 4), (10, None)}
+    assert got == {(206, 1), (206, 2), (203, 4), (10, None), (206, 8), (206, 9), (9, 9)}  # document 9 begins like the long one
     split = decontaminate.find_contained(documents, items, entries_per_pass=10)
     assert {(r.doc_id, r.item_id) for r in split.collect()} == got
     assert decontaminate.find_contained(nothing, items).count() == decontaminate.find_contained(documents, items.limit(0)).count() == 0
