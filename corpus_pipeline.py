@@ -26,10 +26,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that hold no test item of the benchmark."""
-    leaks = decontaminate.find_contained(docs, read_table(spark, tables, "benchmark"))
+    """Documents that hold no test item of the benchmark.
+
+    Whether a document holds one depends on its text alone, so texts are told apart by their digest.
+    Documents without an id, or with a shared one, are thus judged each by itself. NULL texts stay.
+    """
+    texts = docs.select(F.unhex(F.md5("text")).alias("digest"), "text")
+    leaks = decontaminate.find_contained(texts, read_table(spark, tables, "benchmark"), doc_id="digest")
     leaked = stored(leaks.select(F.col("doc_id").alias("__leaked")).distinct(), "leaked")
-    return docs.join(leaked, F.col("doc_id").eqNullSafe(F.col("__leaked")), "left_anti")
+    return docs.join(leaked, F.unhex(F.md5("text")) == F.col("__leaked"), "left_anti")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
