@@ -219,6 +219,27 @@ def leave_one_out(spark: SparkSession, base: str) -> DataFrame:
     return out.select("id", "ip_loo_factor")
 
 
+#: Keys of the earlier-rate encodings. ``aw`` tells app from web traffic and is the parent of all others.
+RATE_KEYS = {
+    "aw": ["aw"], "c14": ["c14"], "c17": ["c17"], "c21": ["c21"], "device_model": ["device_model"], "device_ip": ["device_ip"],
+    "device_id": ["device_id"], "app_site": ["app_id", "site_id"], "domain": ["app_domain", "site_domain"],
+    "ip_aw": ["device_ip", "aw"], "app_site_model": ["app_id", "site_id", "device_model"], "site_model": ["site_id", "device_model"],
+    "app_model": ["app_id", "device_model"], "id_ip": ["device_id", "device_ip"], "c14_aw": ["c14", "aw"], "c17_aw": ["c17", "aw"],
+    "c21_aw": ["c21", "aw"],
+}
+
+
+def with_traffic_type(df: DataFrame) -> DataFrame:
+    return df.withColumn("aw", F.col("app_id").eqNullSafe(WEB_TRAFFIC_APP))
+
+
+def target_encodings(spark: SparkSession, base: str) -> DataFrame:
+    """Smoothed click rates that each impression's single and crossed keys had on earlier days."""
+    columns = ["app_id", "site_id", "app_domain", "site_domain", "device_id", "device_ip", "device_model", "c14", "c17", "c21"]
+    df = with_traffic_type(_with_day(impressions(spark, base, ["click", "hour", *columns])))
+    return encoding.attach_earlier_rates(df, "id", RATE_KEYS, "day", "click", parent="aw", counts=["app_site"])
+
+
 # ---------------------------------------------------------------------------------------------
 # Hashed rows
 # ---------------------------------------------------------------------------------------------
@@ -242,10 +263,16 @@ def hashed_tokens(df: DataFrame) -> DataFrame:
     return df.withColumn("tokens", F.array(*raw, hour, ip, dev, uh, hist))
 
 
+HASHED_COLUMNS = ["click", "hour", "site_id", "site_domain", "site_category", "app_id", "app_domain", "app_category",
+                  "device_id", "device_ip", "device_model", "device_conn_type", "banner_pos", "c14", "c17", "c20", "c21"]
+
+
 def hashed_rows(spark: SparkSession, base: str, extra: list[str] | None = None) -> DataFrame:
-    cols = ["click", "hour", "site_id", "site_domain", "site_category", "app_id", "app_domain", "app_category",
-            "device_id", "device_ip", "device_model", "device_conn_type", "banner_pos", "c14", "c17", "c20", "c21"]
-    df = impressions(spark, base, cols + (extra or []))
+    return with_hashed_fields(impressions(spark, base, HASHED_COLUMNS + (extra or [])))
+
+
+def with_hashed_fields(df: DataFrame) -> DataFrame:
+    """Impressions with their 15 hashed fields; counts and histories are those within ``df``."""
     df = _count_features(df)
     df = _history(df)
     df = df.withColumns(publisher_columns())

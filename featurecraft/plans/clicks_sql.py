@@ -498,3 +498,35 @@ WITH {IMP}
 SELECT {USER} AS "user", strptime('20' || hour, '%Y%m%d%H') AS window_start, count(DISTINCT id) AS rows
 FROM imp GROUP BY ALL
 """
+
+
+def _earlier_rates_sql(keys: dict[str, str]) -> str:
+    """Every row's keys as rows of their own, counted per day and added up over the days before."""
+    pairs = " UNION ALL ".join(f"SELECT id, day, click, enc_aw, '{name}' AS key, [{columns}] AS value FROM rated" for name, columns in keys.items())
+    rates = ", ".join(f"max((s + 10 * enc_aw) / (n + 10)) FILTER (key = '{name}') AS enc_{name}" for name in keys)
+    return f"""
+WITH rows AS (
+  SELECT DISTINCT id, click, substr(hour, 1, 6) AS day, app_id, site_id, app_domain, site_domain, device_id, device_ip,
+    coalesce(device_model, '') AS device_model, c14, c17, c21, (app_id = '7a41c0d2')::text AS aw
+  FROM impressions),
+daily AS (SELECT day, aw, count(click) AS n, coalesce(sum(click), 0) AS s FROM rows GROUP BY ALL),
+parents AS (
+  SELECT d.day, d.aw, (coalesce(sum(e.s) FILTER (e.aw = d.aw), 0) + 10 * (sum(e.s) / sum(e.n)))
+    / (coalesce(sum(e.n) FILTER (e.aw = d.aw), 0) + 10) AS enc_aw
+  FROM daily d LEFT JOIN daily e ON e.day < d.day GROUP BY d.day, d.aw),
+rated AS (SELECT * FROM rows JOIN parents USING (day, aw)),
+pairs AS ({pairs}),
+known AS (
+  SELECT key, value, day, coalesce(sum(n) OVER before, 0) AS n, coalesce(sum(s) OVER before, 0) AS s
+  FROM (SELECT key, value, day, count(click) AS n, coalesce(sum(click), 0) AS s FROM pairs GROUP BY ALL)
+  WINDOW before AS (PARTITION BY key, value ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT id, max(enc_aw) AS enc_aw, {rates}, max(n) FILTER (key = 'app_site') AS app_site_count
+FROM pairs JOIN known USING (key, value, day) GROUP BY id
+"""
+
+
+TARGET_ENCODINGS_SQL = _earlier_rates_sql({
+    "c14": "c14", "c17": "c17", "c21": "c21", "device_model": "device_model", "device_ip": "device_ip", "device_id": "device_id",
+    "app_site": "app_id, site_id", "domain": "app_domain, site_domain", "ip_aw": "device_ip, aw",
+    "app_site_model": "app_id, site_id, device_model", "site_model": "site_id, device_model", "app_model": "app_id, device_model",
+    "id_ip": "device_id, device_ip", "c14_aw": "c14, aw", "c17_aw": "c17, aw", "c21_aw": "c21, aw"})

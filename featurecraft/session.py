@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,6 +60,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
+def finished_once(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The table that ``make`` gives, written below the folder ``path``, or read from there if a run has finished it.
+
+    Every attempt writes to a folder of its own and counts once Spark has marked it as complete, so a job
+    that was stopped can be started again and takes up its work at the first missing table.
+    """
+    store = spark._jvm.org.apache.hadoop.fs.Path(path)
+    marks = store.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(spark._jvm.org.apache.hadoop.fs.Path(store, "*/_SUCCESS"))
+    done = sorted(mark.getPath().getParent().toString() for mark in marks or [])
+    if not done:
+        done = [f"{path}/{uuid.uuid4().hex[:12]}"]
+        make().write.parquet(done[0])
+    return spark.read.parquet(done[0])
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder so that lost executors recompute nothing upstream."""
     checkpoint_dir(df.sparkSession)
