@@ -8,7 +8,7 @@ adaptive execution splits when a key is skewed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -99,3 +99,16 @@ def frequency_token(value: Column, count: Column, threshold: int, name: str | No
     return F.when(passes, F.concat(F.lit(prefix), value)).otherwise(
         F.concat(F.lit(prefix + "less-"), count.cast("string"))
     )
+
+
+def attach_group_value(df: DataFrame, keys: Sequence[str], columns: Sequence[str], function: Callable[..., float], name: str,
+                       result: str = "double") -> DataFrame:
+    """Attach ``function`` of each group's ``columns``, given as pandas Series, to the group's rows.
+
+    For what Spark's aggregates cannot express. All rows of a group are held by one task, so groups must fit
+    in its memory; the rows themselves are joined back and stay spread out. NULL keys form a group.
+    """
+    own = F.pandas_udf(function, result, F.PandasUDFType.GROUPED_AGG)
+    values = df.groupBy(*[F.col(k).alias(f"__key{i}") for i, k in enumerate(keys)]).agg(own(*[F.col(c) for c in columns]).alias(name))
+    same = [df[k].eqNullSafe(values[f"__key{i}"]) for i, k in enumerate(keys)]
+    return df.join(values, same, "left").drop(*[f"__key{i}" for i in range(len(keys))])

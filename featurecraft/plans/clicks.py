@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurecraft.functions.hashing import hash_bucket
+from featurecraft.functions.hashing import hash_bucket, md5_mod
 from featurecraft.functions.timefmt import packed_hour_day, running_hour
 from featurecraft.operators import encoding, grouping, profiling
 from featurecraft.operators.identity import (
@@ -240,6 +240,42 @@ def target_encodings(spark: SparkSession, base: str) -> DataFrame:
     return encoding.attach_earlier_rates(df, "id", RATE_KEYS, "day", "click", parent="aw", counts=["app_site"])
 
 
+#: Keys of the multiplicative encoding in their order, each with the weight of its prior.
+FACTOR_KEYS = {
+    "aw": (["aw"], 100), "device_ip": (["device_ip"], 10), "app_site": (["app_id", "site_id"], 100), "device_model": (["device_model"], 500),
+    "app_site_model": (["app_id", "site_id", "device_model"], 50), "c1": (["c1"], 100), "c14": (["c14"], 50), "c17": (["c17"], 100),
+    "c21": (["c21"], 100), "device_type": (["device_type"], 100), "device_conn_type": (["device_conn_type"], 100),
+    "app_site_model_aw": (["app_id", "site_id", "device_model", "aw"], 100), "ip_app_site": (["device_ip", "app_id", "site_id"], 10),
+}
+
+
+def multiplicative_encoding(spark: SparkSession, base: str) -> DataFrame:
+    """How much each of thirteen keys raises an impression's click rate beyond the keys before it, by earlier days."""
+    columns = ["app_id", "site_id", "device_ip", "device_model", "device_type", "device_conn_type", "c1", "c14", "c17", "c21"]
+    df = with_traffic_type(_with_day(impressions(spark, base, ["click", "hour", *columns])))
+    return encoding.multiplicative_factors(df, "id", FACTOR_KEYS, "day", "click")
+
+
+def hour_of_day_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Click rate per hour of day and traffic segment over the training days."""
+    df = impressions(spark, base, ["click", "hour", "site_id"]).where(F.col("click").isNotNull() & (F.col("hour") < VALIDATION_DAY))
+    rates = df.groupBy(segment().alias("segment"), F.substring("hour", 7, 2).alias("hour_of_day")).agg(
+        F.count("*").alias("rows"), F.sum("click").cast("long").alias("clicks"))
+    return rates.withColumn("rate", F.col("clicks") / F.col("rows"))
+
+
+def encoding_sparsity(spark: SparkSession, base: str, buckets: int = 2 ** 15) -> DataFrame:
+    """How sparse the training impressions are with an id per field value and with hashed values."""
+    df = impressions(spark, base, ["hour", *IMPRESSION_FIELDS]).where(F.col("hour") < VALIDATION_DAY)
+    values = [F.coalesce(F.col(c), F.lit("")) for c in IMPRESSION_FIELDS]
+    # a row holds one id for each field, so only the size of the dictionary is to be counted
+    distinct = df.select(F.posexplode(F.array(*values)).alias("position", "value")).distinct().agg(F.count("*").alias("dimension"))
+    hashed = F.array_distinct(F.array(*[md5_mod(F.concat(v, F.lit(str(i))), buckets) for i, v in enumerate(values)]))
+    ids = distinct.select(F.lit("one_hot").alias("encoding"), "dimension", F.lit(float(len(values))).alias("mean_entries"))
+    return ids.unionByName(df.agg(F.lit("hashed").alias("encoding"), F.lit(buckets).cast("long").alias("dimension"),
+                                  F.avg(F.size(hashed)).alias("mean_entries"))).withColumn("sparsity", F.col("mean_entries") / F.col("dimension"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Hashed rows
 # ---------------------------------------------------------------------------------------------

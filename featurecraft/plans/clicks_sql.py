@@ -530,3 +530,25 @@ TARGET_ENCODINGS_SQL = _earlier_rates_sql({
     "app_site": "app_id, site_id", "domain": "app_domain, site_domain", "ip_aw": "device_ip, aw",
     "app_site_model": "app_id, site_id, device_model", "site_model": "site_id, device_model", "app_model": "app_id, device_model",
     "id_ip": "device_id, device_ip", "c14_aw": "c14, aw", "c17_aw": "c17, aw", "c21_aw": "c21, aw"})
+
+HOUR_OF_DAY_RATE_SQL = """
+SELECT CASE WHEN site_id = 'e3d9a0f4' THEN 'app' ELSE 'site' END AS segment, substr(hour, 7, 2) AS hour_of_day, count(*) AS rows,
+  sum(click)::bigint AS clicks, sum(click) / count(*) AS rate
+FROM (SELECT DISTINCT * FROM impressions) WHERE click IS NOT NULL AND hour < '260211' GROUP BY ALL
+"""
+
+_FIELDS = "c1 banner_pos site_id site_domain site_category app_id app_domain app_category device_id device_ip device_model device_type " \
+          "device_conn_type c14 c15 c16 c17 c18 c19 c20 c21".split()
+
+ENCODING_SPARSITY_SQL = f"""
+WITH rows AS (SELECT DISTINCT * FROM impressions WHERE hour < '260211'),
+pairs AS (
+  SELECT id, unnest([{", ".join(f"coalesce({c}, '') || '{i}'" for i, c in enumerate(_FIELDS))}]) AS value,
+    unnest(range({len(_FIELDS)})) AS position
+  FROM rows),
+sizes AS (
+  SELECT 'one_hot' AS encoding, (SELECT count(*) FROM (SELECT DISTINCT position, value FROM pairs)) AS dimension, 21.0 AS mean_entries
+  UNION ALL
+  SELECT 'hashed', 32768, (SELECT count(*) FROM (SELECT DISTINCT id, {_md5_mod('value', 32768)} AS bucket FROM pairs)) / (SELECT count(*) FROM rows))
+SELECT *, mean_entries / dimension AS sparsity FROM sizes
+"""

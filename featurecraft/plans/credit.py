@@ -680,3 +680,19 @@ def supervised_bins(spark: SparkSession, base: str) -> DataFrame:
     cuts = mdl_cut_points(hist)
     idx = Window.partitionBy("column").orderBy("cut")
     return cuts.select("column", F.row_number().over(idx).cast("int").alias("cut_index"), "cut")
+
+
+CITY_FIELDS = ("user_info_2", "user_info_4", "user_info_8", "user_info_20")
+
+
+def city_default_rate(spark: SparkSession, base: str, k: float = 10.0) -> DataFrame:
+    """Smoothed default rate of each loan's city in each of its four city fields, fitted on labelled loans."""
+    df = loans(spark, base, ["idx", "target", *CITY_FIELDS]).withColumns({c: clean_place(F.col(c), CITY_SUFFIX) for c in CITY_FIELDS})
+    prior = labelled(df).agg(F.avg("target")).first()[0]
+    pairs = labelled(df).select("target", F.posexplode(F.array(*CITY_FIELDS)).alias("field", "city")).where("city is not null")
+    rates = pairs.groupBy("field", "city").agg(((F.sum("target") + k * F.lit(prior)) / (F.count("*") + k)).alias("rate"))
+    for i, c in enumerate(CITY_FIELDS):
+        name = "rate_" + c.rsplit("_", 1)[1]
+        own = rates.where(F.col("field") == i).select(F.col("city").alias(c), F.col("rate").alias(name))
+        df = df.join(own, c, "left").withColumn(name, F.when(F.col(c).isNotNull(), F.coalesce(name, F.lit(prior))))
+    return df.select("idx", *["rate_" + c.rsplit("_", 1)[1] for c in CITY_FIELDS])

@@ -320,3 +320,14 @@ SELECT l.idx, coalesce(c.lat, p.plat) AS lat, coalesce(c.lon, p.plon) AS lon,
   CASE WHEN c.lat IS NOT NULL THEN c.book WHEN p.plat IS NOT NULL THEN 'province' END AS source
 FROM l LEFT JOIN c ON c.city = l.city LEFT JOIN p ON p.province = l.province
 """
+
+_CITY_FIELDS = {"2": "user_info_2", "4": "user_info_4", "8": "user_info_8", "20": "user_info_20"}
+
+CITY_DEFAULT_RATE_SQL = f"""
+WITH cleaned AS (
+  SELECT idx, target, {", ".join(f"nullif(nullif(regexp_replace(trim({c}), '市$', ''), ''), '不详') AS c{i}" for i, c in _CITY_FIELDS.items())}
+  FROM loans),
+overall AS (SELECT avg(target) AS prior FROM loans)
+SELECT idx, {", ".join(f"CASE WHEN c{i} IS NOT NULL THEN (coalesce(sum(target) OVER (PARTITION BY c{i}), 0) + 10 * prior) / (count(target) OVER (PARTITION BY c{i}) + 10) END AS rate_{i}" for i in _CITY_FIELDS)}
+FROM cleaned, overall
+"""

@@ -181,3 +181,28 @@ def training_set(spark: SparkSession, base: str, out: str | None = None) -> Data
     out = out or fresh_path(spark, "load_training_set")
     df.write.partitionBy("name").parquet(out)
     return spark.read.schema(df.schema).parquet(out).drop("name")
+
+
+def weekly_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Usual load per zone, weekday and hour before the test month, and how far the test month strays from it."""
+    hours = merged_load(spark, base, on_the_hour=True).select(
+        "ptid", F.weekday("ts").cast("int").alias("dow"), F.hour("ts").cast("int").alias("hour"), "load",
+        (F.col("ts") < F.lit(TEST_START).cast("timestamp_ntz")).alias("is_train"))
+    past, test = F.when(F.col("is_train"), F.col("load")), F.when(~F.col("is_train"), F.col("load"))
+    sums = hours.groupBy("ptid", "dow", "hour").agg(
+        F.count(past).alias("hours"), F.avg(past).alias("mean_load"), F.stddev_samp(past).alias("sd_load"), F.count(test).alias("test_hours"),
+        F.avg(test).alias("__mean"), F.var_pop(test).alias("__var"))
+    # the mean squared distance from a fixed point is the variance plus the squared distance of the mean
+    return sums.withColumn("test_rmse", F.sqrt(F.col("__var") + F.pow(F.col("__mean") - F.col("mean_load"), 2))).drop("__mean", "__var")
+
+
+def robust_deviation(spark: SparkSession, base: str) -> DataFrame:
+    """How far each reading lies from its zone's median load at that weekday and hour, in median deviations."""
+    place = ["ptid", "dow", "hour"]
+    df = read_table(spark, base, "grid_load", ["ptid", "ts", "load"]).where(F.col("load").isNotNull() & ~F.isnan("load") & (F.abs("load") < float("inf")))
+    df = df.distinct().select("*", F.weekday("ts").alias("dow"), F.hour("ts").alias("hour"))
+    away = df.join(exact_quantiles(df, "load", [0.5], place).select(*place, F.col("q_0").alias("median")), place)
+    away = away.withColumn("__away", F.abs(F.col("load") - F.col("median")))
+    spread = exact_quantiles(away, "__away", [0.5], place).select(*place, F.col("q_0").alias("mad"))
+    return away.join(spread, place).select("ptid", "ts", "load", "median", "mad",
+                                           ((F.col("load") - F.col("median")) / F.nullif("mad", F.lit(0.0))).alias("deviation"))

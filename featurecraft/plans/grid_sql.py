@@ -123,3 +123,21 @@ LEFT JOIN mh b ON b.ptid = mh.ptid AND b.ts = mh.ts - INTERVAL 1 HOUR
 LEFT JOIN mh c ON c.ptid = mh.ptid AND c.ts = mh.ts - INTERVAL 24 HOUR
 LEFT JOIN mh d ON d.ptid = mh.ptid AND d.ts = mh.ts - INTERVAL 48 HOUR
 """
+
+WEEKLY_PROFILE_SQL = """
+WITH hours AS (
+  SELECT ptid, ts, isodow(ts)::int - 1 AS dow, hour(ts)::int AS hour, avg(load) AS load
+  FROM (SELECT DISTINCT ptid, ts, load FROM grid_load WHERE load IS NOT NULL AND ts = date_trunc('hour', ts)) GROUP BY ptid, ts),
+profile AS (
+  SELECT ptid, dow, hour, count(*) AS n, avg(load) AS m, stddev_samp(load) AS sd FROM hours WHERE ts < '2025-03-01' GROUP BY ALL)
+SELECT h.ptid, h.dow, h.hour, coalesce(any_value(p.n), 0) AS hours, any_value(p.m) AS mean_load, any_value(p.sd) AS sd_load,
+  count(*) FILTER (h.ts >= '2025-03-01') AS test_hours, sqrt(avg((h.load - p.m) ^ 2) FILTER (h.ts >= '2025-03-01')) AS test_rmse
+FROM hours h LEFT JOIN profile p USING (ptid, dow, hour) GROUP BY h.ptid, h.dow, h.hour
+"""
+
+ROBUST_DEVIATION_SQL = """
+WITH readings AS (SELECT DISTINCT ptid, ts, load FROM grid_load WHERE isfinite(load)),
+middle AS (SELECT *, median(load) OVER (PARTITION BY ptid, isodow(ts), hour(ts)) AS median FROM readings),
+spread AS (SELECT *, median(abs(load - median)) OVER (PARTITION BY ptid, isodow(ts), hour(ts)) AS mad FROM middle)
+SELECT *, (load - median) / nullif(mad, 0) AS deviation FROM spread
+"""

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurecraft.session import fresh_path
+from featurecraft.operators.map_vectors import encode_terms, fit_terms, text_term
+from featurecraft.session import cut_lineage, fresh_path
 from featurecraft.sources.tables import read_table
-from featurecraft.sources.writers import export_sparse
+from featurecraft.sources.writers import export_sparse, load_table, save_table
 
 N_FIELDS = 24
 LARGEST = 1.7976931348623157e308  # the largest double, used by the logs as a sentinel
@@ -116,3 +117,38 @@ def feature_projection(spark: SparkSession, base: str) -> DataFrame:
         v = F.coalesce(v, F.lit(MISSING_VALUE if name in SENTINEL_ABSENT else -1.0))
         values.append(v)
     return df.select("label", F.array(*values).alias("values"))
+
+
+def map_vectors(spark: SparkSession, base: str, known_before: str = "2026-01-17", out: str | None = None) -> DataFrame:
+    """``label, features`` of accepted lines: device and city as indicators, the numbers of the last field as they are.
+
+    The dictionary of terms comes from the lines before the day ``known_before`` and is saved in the new
+    folder ``out``, by default one in the session's output folder, to encode later lines.
+    """
+    numbers = F.transform(F.filter(parse_pairs(F.col("fields"), False), lambda p: (p["name"] != "") & ~p["name"].contains("=")),
+                          lambda p: F.struct(p["name"].alias("term"), p["value"].alias("value")))
+    terms = F.concat(F.array(text_term("device", F.col("fields")[9]), text_term("city", F.col("fields")[10])), numbers)
+    rows = cut_lineage(accepted(spark, base).select("label", F.col("fields")[11].alias("time"), terms.alias("terms"),
+                                                    F.monotonically_increasing_id().alias("row")))
+    out = out or fresh_path(spark, "search_terms")
+    save_table(fit_terms(rows.where(F.col("time") < known_before)), out)
+    return encode_terms(rows, load_table(spark, out), "row").select("label", "features")
+
+
+def campaign_report(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Impressions, clicks, orders and their rates per day and ad campaign.
+
+    Equal lines count once. Lines without 24 fields, two 0/1 flags and a valid time are written with their
+    reason to the new folder ``out``, by default one in the session's output folder.
+    """
+    fields = F.split("line", "\t", -1)
+    lines = read_table(spark, base, "search_log", ["line"]).distinct().withColumn("fields", fields)
+    written = F.get("fields", F.lit(11))
+    time = F.when(written.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"), F.try_to_timestamp(written, F.lit("yyyy-MM-dd HH:mm:ss")))
+    lines = lines.withColumn("reason", F.when(F.size("fields") != N_FIELDS, "wrong_field_count")
+                             .when(~F.get("fields", F.lit(0)).isin("0", "1"), "bad_click").when(~F.get("fields", F.lit(1)).isin("0", "1"), "bad_order")
+                             .when(time.isNull(), "bad_time"))
+    lines.where("reason is not null").select("reason", "line").write.parquet(out or fresh_path(spark, "search_rejected"))
+    sums = lines.where("reason is null").groupBy(F.to_date(F.substring(written, 1, 10)).alias("day"), F.col("fields")[6].alias("campaign")).agg(
+        F.count("*").alias("impressions"), F.count_if(F.col("fields")[0] == "1").alias("clicks"), F.count_if(F.col("fields")[1] == "1").alias("orders"))
+    return sums.select("*", (F.col("clicks") / F.col("impressions")).alias("ctr"), (F.col("orders") / F.nullif("clicks", F.lit(0))).alias("cvr"))

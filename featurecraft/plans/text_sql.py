@@ -105,3 +105,13 @@ SEARCH_FEATURES = ["price", "discount", "ctr_7d", "cvr_7d", "rating", "reviews",
                    "dwell_avg", "stock", "promo", "delivery_days", "returns_rate"]
 SEARCH_TRAINING_ROWS_SQL = search_training_rows_sql(SEARCH_FEATURES)
 SEARCH_FEATURE_PROJECTION_SQL = search_feature_projection_sql(SEARCH_FEATURES)
+
+SEARCH_CAMPAIGN_REPORT_SQL = r"""
+WITH lines AS (SELECT string_split(line, chr(9)) AS f FROM (SELECT DISTINCT line FROM search_log)),
+kept AS (
+  SELECT f FROM lines WHERE len(f) = 24 AND f[1] IN ('0', '1') AND f[2] IN ('0', '1')
+    AND regexp_full_match(f[12], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') AND try_cast(f[12] AS timestamp) IS NOT NULL)
+SELECT f[12][:10]::date AS day, f[7] AS campaign, count(*) AS impressions, count(*) FILTER (f[1] = '1') AS clicks,
+  count(*) FILTER (f[2] = '1') AS orders, clicks / impressions AS ctr, orders / nullif(clicks, 0) AS cvr
+FROM kept GROUP BY ALL
+"""
