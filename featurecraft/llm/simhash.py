@@ -8,7 +8,7 @@ and a fingerprint lies inside or outside that ball. By the triangle inequality t
 outside are therefore also sent inside; then each pair shares a shard, and all other branches can be
 left out. Shards split further in the same way in memory until comparing all members is cheap.
 
-The tree is fitted on a bounded sample, which only affects how even the shards are. Within a shard,
+The tree is fitted on a sample of less than a hundredth, which only affects how even the shards are. Within a shard,
 linked fingerprints are merged into groups at once and reported as links to one member, so the output
 grows with the number of fingerprints and not with the pairs among near copies.
 """
@@ -29,8 +29,8 @@ from featurecraft.llm.storage import stored
 
 #: Fingerprints that one shard should hold, before those sent in from outside.
 PER_SHARD = 8192
-#: Fingerprints that the driver reads to fit the tree.
-SAMPLE = 65_536
+#: Fingerprints that the driver reads to fit the tree: so many for each shard, and at least so many.
+SAMPLE_PER_SHARD, LEAST_SAMPLE = 64, 65_536
 
 
 def fingerprint(text: str | None, width: int = 3) -> int:
@@ -121,7 +121,8 @@ def near_links(values: DataFrame, bits: int) -> DataFrame:
     """
     count = values.count()
     depth = max(0, math.ceil(math.log2(max(count, 1) / PER_SHARD)))
-    sample = values.orderBy(F.xxhash64("fingerprint")).limit(SAMPLE).toArrow().column(0).to_numpy() if depth else np.empty(0)
+    size = max(LEAST_SAMPLE, SAMPLE_PER_SHARD << depth)
+    sample = values.orderBy(F.xxhash64("fingerprint")).limit(size).toArrow().column(0).to_numpy() if depth else np.empty(0)
     tree = fit_tree(sample.astype(np.int64).view(np.uint64), depth)
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
