@@ -1,9 +1,8 @@
 """Per-group features attached back to rows: counts, distinct counts, positions and gaps.
 
-Rows are first reduced to (key, period) aggregates; windows run only over those reduced tables or
-over (key, period) partitions, so a hot key (an anonymous-gateway ip, say) never becomes one huge
-window partition of raw rows. Attaching a group value is an aggregate and an equi-join, which
-adaptive execution splits when a key is skewed.
+Rows are first reduced to (key, period) aggregates, and windows run over those reduced tables or over
+ranges of rows, so a hot key (an anonymous-gateway ip, say) never becomes one huge window partition.
+Distinct counts are attached by a join that deals the rows of frequent values to all tasks.
 """
 
 from __future__ import annotations
@@ -13,6 +12,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from featurecraft.operators.prefix import row_positions
+
+#: Values with more than one in so many rows are handled apart from all others.
+FREQUENT = 10_000
+
 
 def attach_counts(df: DataFrame, key_sets: dict[str, Sequence[str]]) -> DataFrame:
     """For each name -> keys, attach the number of rows sharing those keys (NULL-safe)."""
@@ -26,33 +30,34 @@ def attach_counts(df: DataFrame, key_sets: dict[str, Sequence[str]]) -> DataFram
     return out
 
 
-def attach_distinct(df: DataFrame, key: str, targets: dict[str, str]) -> DataFrame:
-    """For each name -> column, attach the number of distinct values of the column in the row's group."""
-    out = df
-    for name, col in targets.items():
-        pairs = df.select(key, col).distinct()
-        counts = pairs.groupBy(key).agg(F.count(F.lit(1)).alias(name))
-        out = out.join(counts, key, "left")
-    return out
+def attach_statistics(df: DataFrame, stats: DataFrame, key: str, rows: str, spread_by: str) -> DataFrame:
+    """``df`` with the columns of ``stats``, which has one row per value of ``key``; NULL where a value is missing.
 
+    ``rows`` names the column of ``stats`` that tells how many rows of ``df`` have the value; it is not
+    attached. Values with more than one in ``FREQUENT`` of all rows are fewer than ``FREQUENT``, so they are
+    looked up in a broadcast table, and their rows are dealt to all tasks by the column ``spread_by``.
+    """
+    values = [F.col(c) for c in stats.columns if c not in (key, rows)]
+    frequent = F.col(rows) * FREQUENT > stats.select(F.sum(rows)).scalar()
+    hot = stats.where(frequent).select(F.col(key).alias("__hot"), F.struct(*values).alias("__of_hot"))
+    others = stats.where(~frequent).select(F.col(key).alias("__key"), F.xxhash64(key).alias("__place"), F.struct(*values).alias("__of_key"))
+    alone = F.col("__hot").isNull() & F.col(key).isNotNull()
+    dealt = df.join(F.broadcast(hot), F.col(key) == F.col("__hot"), "left").withColumn(
+        "__dealt", F.when(alone, F.xxhash64(key)).otherwise(F.xxhash64(spread_by)))
+    found = dealt.join(others, (F.col(key) == F.col("__key")) & (F.col("__dealt") == F.col("__place")), "left")
+    names = [c for c in stats.columns if c not in (key, rows)]
+    return found.select(*df.columns, *[F.coalesce(F.col("__of_hot")[c], F.col("__of_key")[c]).alias(c) for c in names])
 
-def sequence_index(df: DataFrame, keys: Sequence[str], period: str, tie: str, name: str) -> DataFrame:
-    """1-based position of each row in its group ordered by (period, tie).
 
-    Rows of earlier periods are counted from the reduced (keys, period) table; only the rows of one
-    (keys, period) are ordered by a window.
-    """
-    keys = list(keys)
-    per = df.groupBy(*keys, period).agg(F.count(F.lit(1)).alias("__n"))
-    w = Window.partitionBy(*keys).orderBy(period).rowsBetween(Window.unboundedPreceding, -1)
-    per = per.select(*keys, period, F.coalesce(F.sum("__n").over(w), F.lit(0)).alias("__before"))
-    within = Window.partitionBy(*keys, period).orderBy(tie)
-    return (
-        df.withColumn("__rn", F.row_number().over(within))
-        .join(per, keys + [period], "left")
-        .withColumn(name, (F.col("__before") + F.col("__rn")).cast("int"))
-        .drop("__rn", "__before")
-    )
+def attach_distinct(df: DataFrame, key: str, targets: dict[str, str], row_id: str = "id") -> DataFrame:
+    """For each name -> column, attach the number of distinct values of the column in the row's group; NULL is one."""
+    stats = df.groupBy(key).agg(F.count("*").alias("__rows"), *[F.count_distinct(F.struct(c)).alias(name) for name, c in targets.items()])
+    return attach_statistics(df, stats, key, "__rows", row_id)
+
+
+def sequence_index(df: DataFrame, keys: Sequence[str], period: str, tie: str, name: str) -> DataFrame:
+    """1-based position of each row in its group ordered by (period, tie), counted in ranges of rows."""
+    return row_positions(df, [period, tie], name, keys).withColumn(name, F.col(name).cast("int"))
 
 
 def previous_gap(df: DataFrame, key: str, period: str, tie: str, name: str, cap: int) -> DataFrame:

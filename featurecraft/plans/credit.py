@@ -16,7 +16,7 @@ from featurecraft.functions.numeric import finite_or_null, safe_divide, sentinel
 from featurecraft.operators import profiling
 from featurecraft.operators.prefix import exact_quantiles, running_totals
 from featurecraft.operators.sampling import stratified_folds
-from featurecraft.session import cut_lineage
+from featurecraft.session import cut_lineage, fresh_path
 from featurecraft.sources.tables import read_table
 
 THIRD_PARTY = [f"third_party_{i}" for i in range(1, 17)]
@@ -170,9 +170,9 @@ def clean_impute(spark: SparkSession, base: str, stats_out: str | None = None) -
     cols = THIRD_PARTY + WEB_INFO
     df = missing_to_null(loans(spark, base, ["idx", "target"] + cols), cols)
     stats = fit_impute(labelled(df), THIRD_PARTY, WEB_INFO)
-    if stats_out:
-        stats.write.parquet(stats_out)
-        stats = spark.read.parquet(stats_out)
+    stats_out = stats_out or fresh_path(spark, "loan_fill_values")
+    stats.write.parquet(stats_out)
+    stats = spark.read.parquet(stats_out)
     return apply_impute(df, stats, cols).select("idx", *cols)
 
 
@@ -230,9 +230,9 @@ def scaling(spark: SparkSession, base: str, stats_out: str | None = None) -> Dat
     """Standard, min-max and max-abs scaled third-party scores and an above-100 flag (long form)."""
     df = missing_to_null(loans(spark, base, ["idx", "target"] + THIRD_PARTY), THIRD_PARTY)
     stats = fit_scaling(labelled(df), THIRD_PARTY)
-    if stats_out:
-        stats.write.parquet(stats_out)
-        stats = spark.read.parquet(stats_out)
+    stats_out = stats_out or fresh_path(spark, "loan_scales")
+    stats.write.parquet(stats_out)
+    stats = spark.read.parquet(stats_out)
     long = profiling.long_values(df, THIRD_PARTY, keep=["idx"]).select(
         "idx", "column", F.col("value").cast("double").alias("x"))
     j = long.join(F.broadcast(stats), "column", "left")

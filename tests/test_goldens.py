@@ -12,10 +12,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from featurecraft.functions.hashing import hash_bucket, md5_mod
-from featurecraft.functions.murmur import murmur3_32
 from featurecraft.functions.numeric import binary_log_loss
-from featurecraft.operators import blending, encoding, metrics, prefix
+from featurecraft.operators import blending, encoding, grouping, metrics, prefix
 from featurecraft.operators.sampling import split_by_weights, stratified_folds
+from featurecraft.plans import headlines
 
 
 def test_md5_bucket_golden(spark):
@@ -59,12 +59,34 @@ def test_logit_blend_golden(spark):
     assert math.isclose(got["b"], 1e-5, rel_tol=1e-9)
 
 
-def test_murmur_matches_hashing_tf(spark):
-    words = ["a", "ab", "abc", "abcd", "abcde", "café", "日本語", "headline", "zz9"]
-    df = spark.createDataFrame([(w, [w]) for w in words], "w string, toks array<string>")
-    tf = HashingTF(inputCol="toks", outputCol="v", numFeatures=2 ** 18).transform(df)
-    for r in tf.collect():
-        assert r.v.indices[0] == murmur3_32(r.w.encode("utf-8"), 42) % 2 ** 18
+def test_terms_fall_into_their_murmur_buckets(spark):
+    buckets = {'a': 107107, 'abc': 204392, 'abcde': 142320, 'café': 245197, '日本語': 188088}
+    docs = spark.createDataFrame([([w] * n,) for n, w in enumerate(buckets, 1)], "tokens array<string>")
+    hashed = HashingTF(numFeatures=2 ** 18, inputCol="tokens", outputCol="counts").transform(docs)
+    got = {r.word: (r.bucket, r.tf) for r in hashed.select(F.col("tokens")[0].alias("word"), F.inline(headlines._entries("counts"))).collect()}
+    assert got == {w: (b, n) for n, (w, b) in enumerate(buckets.items(), 1)}
+
+
+def test_rows_of_a_frequent_value_are_spread(spark):
+    rows = [(i, "hot" if i % 2 else None if i % 50 == 0 else f"k{i % 1000}", i % 7) for i in range(20_000)]
+    df = spark.createDataFrame(rows, "id long, k string, v int").repartition(8, "id")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        out = grouping.attach_distinct(df, "k", {"n": "v"})
+        got = out.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    values = {}
+    for _, k, v in rows:
+        values.setdefault(k, set()).add(v)
+    assert sorted((r.id, r.n) for r in got) == [(i, k and len(values[k])) for i, k, _ in rows]
+    for k in ("hot", None):
+        tasks = [r.task for r in got if r.k == k]
+        assert max(tasks.count(t) for t in set(tasks)) < len(tasks) / 4
 
 
 def test_running_totals_equal_single_window(spark):
