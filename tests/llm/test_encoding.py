@@ -42,3 +42,17 @@ def test_odd_texts(both):
 @given(st.lists(st.text(st.sampled_from("ab.,'sT1é́ \n\t \x01")) | st.text(), max_size=6))
 def test_any_text(both, texts):
     check(both, texts)
+
+
+def test_the_tokenizer_gets_few_strings_at_a_time(both):
+    encode = Encoder(both[0].model, END)
+    whole, sizes = encode.tokenizer, []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(len(texts))
+            return whole.encode_batch_fast(texts, **options)
+
+    encode.tokenizer = Counting()
+    check((encode, both[1]), [f"text{i} of  {i} words" for i in range(1000)])
+    assert max(sizes) <= 64
