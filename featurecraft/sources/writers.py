@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featurecraft.session import fresh_path
+
 
 def sparse_line(label: Column, features: Column, gbdt: bool = False) -> Column:
     """``label index:value ...`` (LIBSVM) or ``0.0 label 1 index:value ...`` (boosting-tool text)."""
@@ -44,5 +46,12 @@ def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def kept(df: DataFrame, name: str) -> DataFrame:
+    """``df`` saved in a new folder and read back, so that what follows computes it once however often it reads it."""
+    path = fresh_path(df.sparkSession, name)
+    save_table(df, path)
+    return load_table(df.sparkSession, path)
+
+
 def load_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
