@@ -1,6 +1,7 @@
 """Load regressions, nearest rows, tree rules, map vectors and group functions against plain versions."""
 
 import os
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from data_folder import data_root
 from featurecraft.operators import encoding, grouping, map_vectors
 from featurecraft.operators.neighbours import nearest_rows
 from featurecraft.plans import credit, credit_models, load_models, search
+from featurecraft.session import output_dir
 
 
 @pytest.fixture(scope="module")
@@ -101,6 +103,21 @@ def test_multiplicative_factors_equal_a_plain_loop(spark):
                 assert got[i] == pytest.approx(want)
 
 
+@pytest.mark.parametrize("few", [0, 5])
+def test_multiplicative_factors_keep_one_table_of_predictions(spark, monkeypatch, few):
+    rng = np.random.default_rng(9)
+    rows = [(i, i // 20, f"a{rng.integers(4)}", f"b{rng.integers(9)}", int(rng.random() < 0.4)) for i in range(100)]
+    df = spark.createDataFrame(rows, "id int, day int, a string, b string, y int")
+    keys = {"a": (["a"], 10.0), "b": (["b"], 20.0), "ab": (["a", "b"], 20.0)}
+    usual = sorted(encoding.multiplicative_factors(df, "id", keys, "day", "y").collect())
+    known = set(Path(output_dir(spark, "factor_turns")).iterdir())
+    monkeypatch.setattr(encoding, "FEW_GROUPS", few)
+    again = sorted(encoding.multiplicative_factors(df, "id", keys, "day", "y").collect())
+    assert [list(r) for r in again if r["factor_a"]] == [pytest.approx(list(r)) for r in usual if r["factor_a"]]
+    folder, = set(Path(output_dir(spark, "factor_turns")).iterdir()) - known
+    assert len([f for f in folder.iterdir() if f.name != "rows" and not f.name.startswith("groups_")]) <= 1
+
+
 def test_any_function_of_a_group(spark):
     df = spark.createDataFrame([("a", 1.0, 2.0), ("a", 3.0, 1.0), (None, 5.0, 1.0)], "k string, x double, w double")
     out = grouping.attach_group_value(df, ["k"], ["x", "w"], lambda x, w: float((x * w).sum() / w.sum()), "mean")
