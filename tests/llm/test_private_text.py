@@ -42,6 +42,18 @@ def test_words_that_disclose_a_value(spark, nothing):
     assert sanitize.find_personal_data(nothing).count() == 0
 
 
+def test_words_far_from_a_value_disclose_it_too(spark):
+    """The addresses are made up. A nickname opens and closes every text that holds one address in its middle."""
+    rng = random.Random(3)
+    some = lambda n: " ".join(rng.choices(["about", "after", "again", "being", "could", "every", "first", "found"], k=n))
+    texts = [(i, f"Zorblatt {some(40)} ann@mail.example {some(40)} (zorblatt)") for i in range(8)]
+    texts += [(100 + i, f"{some(40)} bob{i}@mail.example {some(40)}") for i in range(60)]
+    found = sanitize.find_personal_data(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    told = {r.doc_id: [texts[r.doc_id][1][s.start:s.end] for s in r.spans if s.kind in ("generalise", "remove")] for r in found if r.doc_id < 8}
+    assert told == {i: ["Zorblatt", "zorblatt"] for i in range(8)}
+    assert all(len(r.spans) == 1 for r in found if r.doc_id >= 100)
+
+
 def test_network_finds_keys_without_a_pattern(spark, documents, nothing):
     rng = random.Random(4)
     letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
