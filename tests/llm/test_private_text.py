@@ -4,6 +4,7 @@ import random
 import re
 import time
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -94,6 +95,20 @@ def test_examples_teach_keys_and_not_patterns(spark):
     assert len([i for i in hits if i < 40]) >= 36 and len([i for i in hits if 40 <= i < 80]) >= 36 and not any(i >= 80 for i in hits)
 
 
+def test_network_learns_from_every_candidate(spark, monkeypatch):
+    """The words and keys are made up. None is left out, however many there are."""
+    rng = random.Random(8)
+    texts = [" ".join("".join(rng.choices("abdeilnorst", k=14)) for _ in range(50)) + f' token = "{rng.getrandbits(160):040x}"' for _ in range(400)]
+    rows = secret_scan.labelled_candidates(spark.createDataFrame([(t,) for t in texts], "text string")).toArrow()
+    expected = {own for text in texts for own, _ in secret_scan.examples(text)}
+    assert len(expected) > 20_000 and sorted(rows["window"].to_pylist()) == sorted(expected)
+    seen = set()
+    monkeypatch.setattr(secret_scan, "encode", lambda windows: seen.update(windows))
+    monkeypatch.setattr(secret_scan, "_trained", lambda weights, batches, rate: list(batches))
+    secret_scan._pass(secret_scan.Network(*[np.zeros(1)] * 4), rows)
+    assert seen == expected
+
+
 def literal(text, patterns):
     """Spans by plain patterns, each with a check of its matches."""
     found = [(kind, *m.span()) for kind, (pattern, holds) in patterns.items() for m in re.finditer(pattern, text) if holds(m)]
